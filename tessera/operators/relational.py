@@ -75,7 +75,8 @@ def grouping_sets_metrics(df: DataFrame, sets: Sequence[Sequence[str]], metrics:
     grouped = df.groupingSets([[F.col(c) for c in s] for s in sets], *[F.col(c) for c in dims])
     out = grouped.agg(*metrics, *[F.grouping(c).alias(f"_g_{c}") for c in label_cols])
     for c in label_cols:
-        out = out.withColumn(c, F.when(F.col(f"_g_{c}") == 1, F.lit(all_value).cast(df.schema[c].dataType))
+        label = all_value[c] if isinstance(all_value, dict) else all_value
+        out = out.withColumn(c, F.when(F.col(f"_g_{c}") == 1, F.lit(label).cast(df.schema[c].dataType))
                              .otherwise(F.col(c)))
     return out.drop(*[f"_g_{c}" for c in label_cols])
 
