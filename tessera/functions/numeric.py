@@ -50,3 +50,14 @@ def duration_text(seconds) -> Column:
     """Seconds as ``1h:2m:03s``."""
     s = _col(seconds).cast("long")
     return F.format_string("%dh:%dm:%02ds", F.floor(s / 3600), F.floor(F.pmod(s, 3600) / 60), F.pmod(s, 60))
+
+
+def round_scaled(c, digits: int) -> Column:
+    """Round a double half away from zero on its scaled value: ``round(x * 10^d) / 10^d``.
+
+    Unlike ``round``, which rounds the decimal text of the double, this rounds
+    the binary value, so 9.82045 (stored as 9.8204499...) gives 9.8204.
+    """
+    f = float(10 ** digits)
+    x = _col(c).cast("double")
+    return F.signum(x) * F.floor(F.abs(x) * f + 0.5) / f

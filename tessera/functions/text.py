@@ -61,3 +61,13 @@ def reversed_key(c, width: int = 16) -> Column:
     ids over the key space, so writes do not pile onto one region.
     """
     return F.rpad(F.reverse(_col(c).cast("string")), width, "0")
+
+
+def plain_number(c) -> Column:
+    """A double as plain decimal text without exponent: 0.000184 -> '0.000184', 10.0 -> '10.0'.
+
+    The shortest text that reads back as the same double, like Python's
+    ``str`` for everyday magnitudes.
+    """
+    digits = F.regexp_replace(_col(c).cast("decimal(38,18)").cast("string"), "0+$", "")
+    return F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)

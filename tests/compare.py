@@ -36,12 +36,12 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if isinstance(v, (list, tuple, np.ndarray)):
+    if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if v is pd.NaT:
         return None
     return v
