@@ -18,16 +18,25 @@ FUNNEL_STEPS = ["home_show", "destination_click", "price_estimate", "request_cli
 EVENT_VALUE_SCHEMA = "order_id STRING, city_id STRING"
 
 
-def flatten_envelopes(envelopes: DataFrame) -> DataFrame:
-    """One row per client event of each distinct envelope, with parsed and flagged fields."""
+def flatten_envelopes(envelopes: DataFrame, with_key: bool = False) -> DataFrame:
+    """One row per client event of each distinct envelope, with parsed and flagged fields.
+
+    ``with_key`` adds ``event_key``: a hash of the whole envelope plus the
+    event's position in it, so a repeated envelope gives the same keys while
+    repeated events inside one envelope stay distinct.
+    """
     env = envelopes.dropDuplicates()
-    ev = env.select("ip", "timestamp", "common", F.explode("events").alias("e"))
+    if with_key:
+        env = env.withColumn("_env", F.sha2(F.to_json(F.struct("ip", "timestamp", "common", "events")), 256))
+    else:
+        env = env.withColumn("_env", F.lit(None).cast("string"))
+    ev = env.select("_env", "ip", "timestamp", "common", F.posexplode("events").alias("_pos", "e"))
     value = F.col("e.event_value")
     parsed = F.from_json(value, EVENT_VALUE_SCHEMA)
     valid = F.get_json_object(value, "$").isNotNull()
     t = F.col("e.event_time")
     event_ms = F.when(all_digits(t), t.try_cast("bigint"))
-    return ev.select(
+    cols = [
         trimmed_or_null(F.col("common.user_id")).alias("user_id"),
         F.col("common.device_id").alias("device_id"),
         F.lower(F.trim(F.col("common.platform"))).alias("platform"),
@@ -42,7 +51,10 @@ def flatten_envelopes(envelopes: DataFrame) -> DataFrame:
         F.when(valid, parsed["order_id"].try_cast("bigint")).alias("order_id"),
         F.when(valid, parsed["city_id"].try_cast("bigint")).alias("city_id"),
         (value.isNotNull() & ~valid).alias("is_malformed"),
-    )
+    ]
+    if with_key:
+        cols.append(F.concat_ws(":", F.col("_env"), F.col("_pos").cast("string")).alias("event_key"))
+    return ev.select(*cols)
 
 
 def client_event_detail(spark: SparkSession, data_dir: str) -> DataFrame:
