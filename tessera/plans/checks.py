@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import ratio
@@ -16,6 +16,7 @@ from tessera.functions.time import epoch_day
 from tessera.operators.cdc import merge_snapshot
 from tessera.operators.relational import assert_unique
 from tessera.plans.rides import order_snapshot
+from tessera.sources.files import storage_files
 from tessera.sources.sinks import overwrite_partitions
 from tessera.sources.tables import Tables
 
@@ -122,3 +123,65 @@ def publish_driver_snapshot(spark: SparkSession, data_dir: str, path: str, day:
     """Write the day's snapshot partition after checking that id is unique."""
     snap = driver_snapshot_merge(spark, data_dir, day).withColumn("dt", F.lit(day.isoformat()))
     overwrite_partitions(snap, path, ["dt"], unique_keys=["id"])
+
+
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run log of every check before the order tables are published, with the count of failed inputs.
+
+    One row per check: the table it guards, how many findings it produced,
+    and its status (``fail`` blocks publishing, ``warn`` is logged).  A final
+    ``gate`` row carries the number of failed checks.
+    """
+    t = Tables(spark, data_dir)
+    snap = order_snapshot(t.ride_changes, ["id", "status"])
+    rows = [
+        ("snapshot_unique_id", "ride_order_snapshot",
+         snap.groupBy("id").count().where(F.col("count") > 1).select(F.count(F.lit(1)).alias("n")), "fail"),
+        ("duplicate_change_records", "ride_changes",
+         duplicate_change_records(spark, data_dir).select(F.count(F.lit(1)).alias("n")), "warn"),
+        ("empty_hourly_partitions", "ride_changes,gps_points",
+         partition_row_counts(spark, data_dir).where("empty").select(F.count(F.lit(1)).alias("n")), "warn"),
+        ("volume_fail", "ride_changes,gps_points,dispatch_logs",
+         volume_check(spark, data_dir).where(F.col("status") == "fail").select(F.count(F.lit(1)).alias("n")),
+         "fail"),
+        ("volume_warn", "ride_changes,gps_points,dispatch_logs",
+         volume_check(spark, data_dir).where(F.col("status") == "warn").select(F.count(F.lit(1)).alias("n")),
+         "warn"),
+    ]
+    log = None
+    for name, table, counted, severity in rows:
+        r = counted.select(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"),
+                           F.col("n").alias("findings"),
+                           F.when(F.col("n") > 0, F.lit(severity)).otherwise(F.lit("ok")).alias("status"))
+        log = r if log is None else log.unionByName(r)
+    gate = log.agg(F.count_if(F.col("status") == "fail").alias("n")).select(
+        F.lit("gate").alias("check_name"), F.lit("*").alias("table_name"), F.col("n").alias("findings"),
+        F.when(F.col("n") > 0, "fail").otherwise("ok").alias("status"))
+    return log.unionByName(gate)
+
+
+def storage_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes stored per dataset and day, with readable units.
+
+    Only file paths, sizes and times are read.  The day is the ``dt=``
+    partition of a file when it has one, else its modification day (UTC).
+    """
+    files = storage_files(spark, data_dir.rstrip("/"))
+    root = data_dir.rstrip("/").split("://")[-1]
+    rel = F.regexp_replace(F.regexp_replace("path", r"^[a-z]+:", ""), r"^/*" + root.lstrip("/") + "/?", "")
+    dataset = F.regexp_replace(F.split(rel, "/")[0], r"\.(parquet|orc|csv|json)$", "")
+    part_day = F.regexp_extract("path", r"dt=(\d{4}-\d{2}-\d{2})", 1)
+    day = F.when(part_day != "", F.to_date(part_day)).otherwise(epoch_day(F.unix_seconds("modificationTime")))
+    agg = files.groupBy(dataset.alias("dataset"), day.alias("day")).agg(
+        F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("files"))
+    return agg.withColumn("size", readable_bytes("bytes"))
+
+
+def readable_bytes(c) -> Column:
+    """Bytes in readable units: 1536 -> '1.50 KB'."""
+    b = F.col(c).cast("double")
+    units = [("TB", 1024.0 ** 4), ("GB", 1024.0 ** 3), ("MB", 1024.0 ** 2), ("KB", 1024.0)]
+    out = F.concat(F.format_number(b, 0), F.lit(" B"))
+    for name, size in reversed(units):
+        out = F.when(b >= size, F.concat(F.format_string("%.2f", b / size), F.lit(" " + name))).otherwise(out)
+    return out

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import clean_code
 from tessera.functions.time import epoch_day, utc_day
+from tessera.operators.behaviour import unify_ledger as unified_ledger
 from tessera.operators.cdc import first_seen
 from tessera.operators.hierarchy import ancestor_walks, flatten_levels
 from tessera.operators.relational import assert_unique, bounded_broadcast, latest_per_key
@@ -243,3 +244,14 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str, as_of: dt.date = dt.dat
     return rolled.join(jobs, "staff_id", "left").select(
         "staff_id", "job_id", "day_txns", "day_amount", "mtd_txns", "mtd_amount", "life_txns", "life_amount")
 
+
+
+# Money direction of each wallet service for the originator: cash-in credits the
+# originator, every other service debits it.
+SERVICE_DIRECTIONS = {"CASH IN": "in", "CASH OUT": "out", "TRANSFER": "out", "AIRTIME": "out", "BETTING": "out",
+                      "TV": "out", "ELECTRICITY": "out", "POS": "out"}
+
+
+def unify_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wallet transaction in one originator/counterparty schema with its money direction."""
+    return unified_ledger(_state(spark, data_dir), SERVICE_DIRECTIONS)

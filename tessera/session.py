@@ -52,7 +52,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -176,15 +176,22 @@ def kv_export(df: DataFrame, key_col: str, writer: Callable[[list[tuple[str, dic
     df.foreachPartition(send)
 
 
-def compact_partition(spark: SparkSession, src: str, dest: str, target_rows_per_file: int,
-                      fmt: str = "parquet") -> None:
-    """Rewrite a partition's small files into fewer, larger files without changing rows.
-
-    ``rebalance`` evens out the data and ``maxRecordsPerFile`` caps file size.
-    The result goes to ``dest``; swapping it in is the caller's step.
+def compact_table(spark: SparkSession, src: str, dest: str, partition_cols: Sequence[str],
+                  target_rows_per_file: int, fmt: str = "parquet") -> DataFrame:
+    """Rewrite a partitioned table's small files into files of about ``target_rows_per_file`` rows.
+
+    Rows are unchanged.  Each partition gets ``ceil(rows / target)`` files:
+    the per-partition row counts are a small aggregate, and rows are spread
+    over that many hash buckets, so no partition is squeezed into one task.
+    Returns the rewritten table.
     """
     df = spark.read.format(fmt).load(src)
-    n = df.count()
-    files = max(1, -(-n // max(1, target_rows_per_file)))
-    (df.repartition(files).write.mode("overwrite")
-     .option("maxRecordsPerFile", target_rows_per_file).format(fmt).save(dest))
+    counts = df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("_rows")).withColumn(
+        "_files", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(target_rows_per_file))).cast("int"))
+    data_cols = [c for c in df.columns if c not in partition_cols]
+    spread = F.pmod(F.xxhash64(*data_cols), F.col("_files"))
+    sized = df.join(counts.select(*partition_cols, "_files"), list(partition_cols)).withColumn("_bucket", spread)
+    out = sized.repartition(*partition_cols, "_bucket").drop("_files", "_bucket")
+    (out.write.mode("overwrite").option("maxRecordsPerFile", target_rows_per_file).format(fmt)
+     .partitionBy(*partition_cols).save(dest))
+    return spark.read.format(fmt).load(dest)

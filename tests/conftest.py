@@ -28,7 +28,6 @@ def spark(scratch):
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
         s.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
-        s.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     yield s
     s.stop()
 
