@@ -19,7 +19,8 @@ def haversine_m(lat1, lng1, lat2, lng2, radius: float = EARTH_RADIUS_M) -> Colum
     dp = p2 - p1
     dl = F.radians(_col(lng2).cast("double") - _col(lng1).cast("double"))
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    # least() would skip a NULL, so clamp with when() to keep missing coordinates NULL.
+    return F.lit(2 * radius) * F.asin(F.sqrt(F.when(a > 1.0, F.lit(1.0)).otherwise(a)))
 
 
 def point_in_ring(ring, lat, lng) -> Column:

@@ -152,7 +152,7 @@ def device_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_label_sets(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
     """Rule-based label set per passenger."""
     t = Tables(spark, data_dir)
-    f = order_facts(t).groupBy("user_id").agg(
+    f = order_facts(t).where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.min("local_day").alias("first_day"), F.count_if("is_cancelled").alias("c"),
         F.count_if("is_finished").alias("fin")).withColumn("has_order", F.lit(True))
     ev = client_event_detail(spark, data_dir).where(all_digits("user_id")) \

@@ -81,7 +81,7 @@ FROM e JOIN l USING (device_id) GROUP BY device_id
 USER_LABELS_SQL = f"""
 WITH f AS ({FACT_WIDE_SQL}),
 o AS (SELECT user_id, min(local_day) first_day, count(*) FILTER (WHERE is_cancelled) c,
-             count(*) FILTER (WHERE is_finished) fin FROM f GROUP BY user_id),
+             count(*) FILTER (WHERE is_finished) fin FROM f WHERE user_id IS NOT NULL GROUP BY user_id),
 ev AS (SELECT DISTINCT CAST(user_id AS BIGINT) user_id FROM ({CLIENT_EVENT_DETAIL_SQL})
        WHERE regexp_full_match(user_id, '[0-9]+')),
 u AS (SELECT COALESCE(o.user_id, ev.user_id) user_id, o.first_day, o.c, o.fin, o.user_id IS NOT NULL has_order,

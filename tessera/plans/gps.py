@@ -134,7 +134,7 @@ def repeat_request_marks(spark: SparkSession, data_dir: str, secs: int = 1800, m
         *[F.col(c).cast("double").alias(c) for c in ("start_lat", "start_lng", "end_lat", "end_lng")])
     nb = neighbours(f, "user_id", ["create_time", "order_id"],
                     ["create_time", "order_id", "start_lat", "start_lng", "end_lat", "end_lng"],
-                    bucket=F.floor(F.col("create_time") / 3600))
+                    bucket=F.floor(F.col("create_time") / 3600), sequenced=F.col("create_time").isNotNull())
     gap = F.col("next_create_time") - F.col("create_time")
     sg = haversine_m("start_lat", "start_lng", "next_start_lat", "next_start_lng")
     eg = haversine_m("end_lat", "end_lng", "next_end_lat", "next_end_lng")

@@ -108,13 +108,19 @@ o AS (SELECT order_id, user_id, status, create_time,
              CAST(end_lat AS DOUBLE) elat, CAST(end_lng AS DOUBLE) elng FROM f),
 n AS (SELECT *, lead(order_id) OVER w n_id, lead(create_time) OVER w n_ct, lead(slat) OVER w n_slat,
              lead(slng) OVER w n_slng, lead(elat) OVER w n_elat, lead(elng) OVER w n_elng
-      FROM o WINDOW w AS (PARTITION BY user_id ORDER BY create_time, order_id)),
+      FROM o WHERE user_id IS NOT NULL AND create_time IS NOT NULL
+      WINDOW w AS (PARTITION BY user_id ORDER BY create_time, order_id)
+      UNION ALL
+      SELECT *, NULL, NULL, NULL, NULL, NULL, NULL FROM o WHERE user_id IS NULL OR create_time IS NULL),
 d AS (SELECT order_id, user_id, status, n_id next_order_id, n_ct - create_time gap_secs,
-             2 * 6378137.0 * asin(least(1.0, sqrt(pow(sin(radians(n_slat - slat) / 2), 2)
-               + cos(radians(slat)) * cos(radians(n_slat)) * pow(sin(radians(n_slng - slng) / 2), 2)))) start_gap_m,
-             2 * 6378137.0 * asin(least(1.0, sqrt(pow(sin(radians(n_elat - elat) / 2), 2)
-               + cos(radians(elat)) * cos(radians(n_elat)) * pow(sin(radians(n_elng - elng) / 2), 2)))) end_gap_m
-      FROM n)
+             2 * 6378137.0 * asin(sqrt(CASE WHEN a_s > 1 THEN 1.0 ELSE a_s END)) start_gap_m,
+             2 * 6378137.0 * asin(sqrt(CASE WHEN a_e > 1 THEN 1.0 ELSE a_e END)) end_gap_m
+      FROM (SELECT *, pow(sin(radians(n_slat - slat) / 2), 2)
+                      + cos(radians(slat)) * cos(radians(n_slat)) * pow(sin(radians(n_slng - slng) / 2), 2) a_s,
+                      pow(sin(radians(n_elat - elat) / 2), 2)
+                      + cos(radians(elat)) * cos(radians(n_elat)) * pow(sin(radians(n_elng - elng) / 2), 2) a_e
+            FROM n)
+      )
 SELECT order_id, user_id, next_order_id, gap_secs, start_gap_m, end_gap_m,
        NOT COALESCE(status NOT IN (4, 5) AND next_order_id IS NOT NULL AND gap_secs <= 1800
                     AND start_gap_m <= 1000 AND end_gap_m <= 1000, false) is_valid

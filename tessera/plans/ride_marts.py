@@ -50,8 +50,9 @@ def passenger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     per_city = f.groupBy("user_id", "city_id").agg(F.count(F.lit(1)).alias("n"))
     fav = earliest_per_key(per_city, ["user_id"], [-F.col("n"), F.col("city_id")]) \
-        .select("user_id", F.col("city_id").alias("favourite_city"))
-    return per_user.join(fav, "user_id", "left").select(
+        .select(F.col("user_id").alias("_fav_user"), F.col("city_id").alias("favourite_city"))
+    joined = per_user.join(fav, per_user["user_id"].eqNullSafe(fav["_fav_user"]), "left")
+    return joined.select(
         "user_id", "first_order_day", "last_order_day", "orders", "finished_orders", "cancelled_orders",
         "passenger_cancels", "gmv", "first_finished_day", "cities", "favourite_city")
 
@@ -111,8 +112,9 @@ def passenger_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     f = order_facts(Tables(spark, data_dir), extra=["create_time"]) \
         .where(F.col("user_id").isNotNull() & (F.col("user_id") != 0)) \
         .select("order_id", "user_id", "create_time")
+    # Orders without a create time cannot be placed in sequence: no neighbours, and never a neighbour.
     nb = neighbours(f, "user_id", ["create_time", "order_id"], ["create_time", "order_id"],
-                    bucket=F.floor(F.col("create_time") / 3600))
+                    bucket=F.floor(F.col("create_time") / 3600), sequenced=F.col("create_time").isNotNull())
     return nb.select(
         "order_id", "user_id",
         F.col("prev_order_id"), (F.col("create_time") - F.col("prev_create_time")).alias("secs_since_prev"),
@@ -137,7 +139,7 @@ def city_top_cancel_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention_daily(spark: SparkSession, data_dir: str, max_offset: int = 30) -> DataFrame:
     """New-passenger daily cohorts and their finished-trip retention over 30 days."""
-    f = order_facts(Tables(spark, data_dir)).where(F.col("is_finished"))
+    f = order_facts(Tables(spark, data_dir)).where(F.col("is_finished") & F.col("user_id").isNotNull())
     user_day = f.groupBy("user_id", "local_day").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("v"))
     w = Window.partitionBy("user_id")
     ud = user_day.withColumn("cohort_day", F.min("local_day").over(w)) \
@@ -152,7 +154,7 @@ def cohort_retention_daily(spark: SparkSession, data_dir: str, max_offset: int =
 
 def cohort_retention_weekly(spark: SparkSession, data_dir: str, max_offset: int = 12) -> DataFrame:
     """New-passenger ISO-week cohorts and their weekly retention over 90 days."""
-    f = order_facts(Tables(spark, data_dir)).where(F.col("is_finished"))
+    f = order_facts(Tables(spark, data_dir)).where(F.col("is_finished") & F.col("user_id").isNotNull())
     user_week = f.groupBy("user_id", week_start("local_day").alias("wk")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("price").alias("v"))
     w = Window.partitionBy("user_id")
@@ -173,7 +175,7 @@ def cohort_active_retention_daily(spark: SparkSession, data_dir: str, max_offset
     return of, then equi-joined on (passenger, base day): at most
     ``max_offset`` candidates per row, and hot passengers spread over days.
     """
-    f = order_facts(Tables(spark, data_dir))
+    f = order_facts(Tables(spark, data_dir)).where(F.col("user_id").isNotNull())
     ud = f.groupBy("user_id", "local_day").agg(F.count(F.lit(1)).alias("n"))
     base = ud.select("user_id", F.col("local_day").alias("base_day"))
     later = ud.select("user_id", "n", F.explode(F.sequence(F.lit(1), F.lit(max_offset))).alias("day_offset"),
@@ -211,7 +213,9 @@ def first_orders(t: Tables) -> DataFrame:
     """First finished order of every driver, by arrival time then order id."""
     f = _finished_driver_orders(t, extra=["arrive_time"]).select("driver_id", "arrive_time", "order_id", "city_id",
                                                                   "local_day")
-    first = earliest_per_key(f, ["driver_id"], [F.col("arrive_time"), F.col("order_id")])
+    # Orders without an arrival time sort after every timed order.
+    first = earliest_per_key(f, ["driver_id"], [F.col("arrive_time").isNull(), F.col("arrive_time"),
+                                                F.col("order_id")])
     return first.select("driver_id", F.col("order_id").alias("first_order_id"),
                         F.col("arrive_time").alias("first_arrive_time"), F.col("city_id").alias("first_city_id"),
                         F.col("local_day").alias("first_local_day"))
@@ -228,7 +232,8 @@ def driver_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     f = order_facts(t, extra=["arrive_time"]).where(F.col("driver_id") != 0)
     fin = F.col("is_finished")
     per = f.groupBy("driver_id").agg(
-        F.min(F.when(fin, F.struct("arrive_time", "order_id", "local_day"))).alias("_first"),
+        F.min(F.when(fin, F.struct(F.col("arrive_time").isNull().alias("_untimed"), "arrive_time", "order_id",
+                                   "local_day"))).alias("_first"),
         F.max(F.when(fin, F.col("arrive_time"))).alias("last_trip_time"),
         F.count_if(fin).alias("finished_orders"),
         F.count_if("is_accepted").alias("accepted_orders"),
@@ -253,13 +258,13 @@ def driver_referral_attribution(spark: SparkSession, data_dir: str) -> DataFrame
     t = Tables(spark, data_dir)
     recruits = t.driver_profiles.where((F.col("inviter_id") != 0) & (F.col("inviter_id") != F.col("id"))) \
         .select(F.col("id").alias("driver_id"), "inviter_id", "register_time")
-    firsts = first_orders(t).select("driver_id", "first_arrive_time")
+    firsts = first_orders(t).select("driver_id", "first_order_id", "first_arrive_time")
     r = recruits.join(firsts, "driver_id", "left")
     return r.groupBy("inviter_id").agg(
         F.count(F.lit(1)).alias("recruits"),
         F.count_if((F.col("register_time") >= MONTH_START_S) & (F.col("register_time") < MONTH_END_S))
         .alias("recruits_in_month"),
-        F.count_if(F.col("first_arrive_time").isNotNull()).alias("activated"),
+        F.count_if(F.col("first_order_id").isNotNull()).alias("activated"),
         F.count_if(F.col("first_arrive_time") - F.col("register_time") <= 7 * 86400).alias("activated_within_7d"),
     )
 

@@ -65,7 +65,9 @@ o AS (SELECT order_id, user_id, create_time FROM f WHERE user_id IS NOT NULL AND
 SELECT order_id, user_id,
        lag(order_id) OVER w prev_order_id, create_time - lag(create_time) OVER w secs_since_prev,
        lead(order_id) OVER w next_order_id, lead(create_time) OVER w - create_time secs_to_next
-FROM o WINDOW w AS (PARTITION BY user_id ORDER BY create_time, order_id)
+FROM o WHERE create_time IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY create_time, order_id)
+UNION ALL
+SELECT order_id, user_id, NULL, NULL, NULL, NULL FROM o WHERE create_time IS NULL
 """
 
 # Most frequent normalised cancellation reason per city.
@@ -82,7 +84,8 @@ SELECT city_id, reason top_reason, n reason_orders, CAST(tot AS BIGINT) cancelle
 # Daily new-passenger cohorts, finished-trip retention over 30 days.
 COHORT_RETENTION_DAILY_SQL = f"""
 WITH {_F},
-ud AS (SELECT user_id, local_day, count(*) n, sum(price) v FROM f WHERE is_finished GROUP BY ALL),
+ud AS (SELECT user_id, local_day, count(*) n, sum(price) v FROM f WHERE is_finished AND user_id IS NOT NULL
+       GROUP BY ALL),
 c AS (SELECT user_id, min(local_day) cohort_day FROM ud GROUP BY user_id),
 sz AS (SELECT cohort_day, count(*) cohort_users FROM c GROUP BY ALL),
 x AS (SELECT c.cohort_day, CAST(ud.local_day - c.cohort_day AS INTEGER) day_offset, ud.n, ud.v
@@ -97,7 +100,7 @@ GROUP BY x.cohort_day, day_offset, cohort_users
 COHORT_RETENTION_WEEKLY_SQL = f"""
 WITH {_F},
 uw AS (SELECT user_id, CAST(local_day - CAST(isodow(local_day) - 1 AS INTEGER) AS DATE) wk, count(*) n, sum(price) v
-       FROM f WHERE is_finished GROUP BY ALL),
+       FROM f WHERE is_finished AND user_id IS NOT NULL GROUP BY ALL),
 c AS (SELECT user_id, min(wk) cohort_week FROM uw GROUP BY user_id),
 sz AS (SELECT cohort_week, count(*) cohort_users FROM c GROUP BY ALL),
 x AS (SELECT c.cohort_week, CAST((uw.wk - c.cohort_week) / 7 AS INTEGER) week_offset, uw.n, uw.v
@@ -111,7 +114,7 @@ GROUP BY x.cohort_week, week_offset, cohort_users
 # Active-passenger cohorts: activity again on each of the next 30 days.
 COHORT_ACTIVE_RETENTION_DAILY_SQL = f"""
 WITH {_F},
-ud AS (SELECT user_id, local_day, count(*) n FROM f GROUP BY ALL),
+ud AS (SELECT user_id, local_day, count(*) n FROM f WHERE user_id IS NOT NULL GROUP BY ALL),
 sz AS (SELECT local_day base_day, count(*) base_users FROM ud GROUP BY ALL),
 x AS (SELECT a.local_day base_day, CAST(b.local_day - a.local_day AS INTEGER) day_offset, b.n
       FROM ud a JOIN ud b ON a.user_id IS NOT DISTINCT FROM b.user_id
@@ -181,7 +184,7 @@ WITH fo AS ({_FIRST_ORDERS}),
 r AS (SELECT id driver_id, inviter_id, register_time FROM driver_profiles WHERE inviter_id <> 0 AND inviter_id <> id)
 SELECT inviter_id, count(*) recruits,
        count(*) FILTER (WHERE register_time >= 1772323200 AND register_time < 1775001600) recruits_in_month,
-       count(fo.first_arrive_time) activated,
+       count(fo.first_order_id) activated,
        count(*) FILTER (WHERE fo.first_arrive_time - register_time <= 604800) activated_within_7d
 FROM r LEFT JOIN fo USING (driver_id) GROUP BY inviter_id
 """

@@ -155,8 +155,8 @@ FROM hit GROUP BY ALL
 
 # Serving copy of the daily cube without NULLs.
 SERVING_EXPORT_CITY_DAILY_SQL = f"""
-SELECT local_day, city_id, serv_type, orders, finished, cancelled, users, gmv,
-       COALESCE(avg_accept_secs, 0) avg_accept_secs, COALESCE(finish_rate, 0) finish_rate
+SELECT local_day, COALESCE(city_id, 0) city_id, COALESCE(serv_type, 0) serv_type, orders, finished, cancelled, users,
+       gmv, COALESCE(avg_accept_secs, 0) avg_accept_secs, COALESCE(finish_rate, 0) finish_rate
 FROM ({OPERATIONS_KPI_CUBE_SQL})
 """
 

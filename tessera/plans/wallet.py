@@ -137,7 +137,7 @@ def append_first_transactions(spark: SparkSession, data_dir: str, path: str, day
 
 def repurchase_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """New users per first-purchase day and how many buy again within 0, 1, 7, 15 and 30 days."""
-    s = _user_success(spark, data_dir)
+    s = _user_success(spark, data_dir).where(F.col("originator_id").isNotNull())
     ud = s.groupBy("originator_id", utc_day("create_time").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("originator_id")
     ud = ud.withColumn("first_day", F.min("day").over(w)).withColumn("off", F.datediff("day", "first_day"))
