@@ -18,15 +18,27 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_BOUND_CHECKS: dict = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows.  Beyond the bound the frame
-    is returned unchanged and the planner falls back to a shuffled join.
+    is returned unchanged and the planner falls back to a shuffled join.  The
+    verdict is remembered per logical plan and set of input files (a rewritten
+    table has new file names), so a dimension is counted once per process.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    try:
+        key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    except Exception:
+        key = None
+    small = _BOUND_CHECKS.get(key) if key is not None else None
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key is not None:
+            _BOUND_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, agg) -> DataFrame:

@@ -44,19 +44,24 @@ def _paired_min_distance():
 
 
 def dispatch_rounds(parsed: DataFrame) -> DataFrame:
-    """Per order and round: distinct drivers chosen, left after filtering and pushed."""
+    """Per order and round: distinct drivers chosen, left after filtering and pushed.
+
+    One pass over the parsed rows: driver ids are exploded (empty lists keep
+    their row), reduced to distinct (order, round, event, driver) tuples with
+    the row's city and nearest paired distance, and then counted per round.
+    """
     rows = parsed.where(F.col("order_id").isNotNull() & F.col("round").isNotNull()) \
         .withColumn("row_min", F.when(F.col("event_name") == CHOSE, _paired_min_distance()))
-    ex = rows.select("order_id", "round", "city_id", "event_name", "row_min",
-                     F.explode_outer("driver_ids").alias("drv"))
-    ev = F.col("event_name")
-    return ex.groupBy("order_id", "round").agg(
+    tuples = rows.select("order_id", "round", "event_name", "city_id", "row_min",
+                         F.explode_outer("driver_ids").alias("drv")).distinct()
+    ev, has = F.col("event_name"), F.col("drv").isNotNull()
+    out = tuples.groupBy("order_id", "round").agg(
         F.max("city_id").alias("city_id"),
-        F.count_distinct(F.when(ev == CHOSE, F.col("drv"))).alias("chosen_drivers"),
-        F.count_distinct(F.when(ev == FILTER, F.col("drv"))).alias("filtered_drivers"),
-        F.count_distinct(F.when(ev == PUSH, F.col("drv"))).alias("pushed_drivers"),
-        F.min("row_min").alias("min_chosen_m"),
-    )
+        F.count_distinct(F.when((ev == CHOSE) & has, F.col("drv"))).alias("chosen_drivers"),
+        F.count_distinct(F.when((ev == FILTER) & has, F.col("drv"))).alias("filtered_drivers"),
+        F.count_distinct(F.when((ev == PUSH) & has, F.col("drv"))).alias("pushed_drivers"),
+        F.min("row_min").alias("min_chosen_m"))
+    return out
 
 
 def dispatch_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,16 +72,15 @@ def dispatch_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def dispatch_per_order(parsed: DataFrame) -> DataFrame:
     """Per order: rounds, distinct chosen and pushed drivers, and distinct push rows."""
     rows = parsed.where(F.col("order_id").isNotNull())
-    push_rows = rows.where(F.col("event_name") == PUSH).groupBy("order_id") \
-        .agg(F.count(F.lit(1)).alias("push_events"))
-    ex = rows.select("order_id", "round", "event_name", F.explode_outer("driver_ids").alias("drv"))
-    ev = F.col("event_name")
-    per = ex.groupBy("order_id").agg(
+    per = rows.groupBy("order_id").agg(
         F.count_distinct("round").alias("rounds"),
-        F.count_distinct(F.when(ev == CHOSE, F.col("drv"))).alias("chosen_drivers"),
-        F.count_distinct(F.when(ev == PUSH, F.col("drv"))).alias("pushed_drivers"),
-    )
-    return per.join(push_rows, "order_id", "left")
+        F.count_if(F.col("event_name") == PUSH).alias("push_events"))
+    pairs = rows.where(F.col("event_name").isin(CHOSE, PUSH)) \
+        .select("order_id", "event_name", F.explode("driver_ids").alias("drv")).distinct()
+    counts = pairs.groupBy("order_id").agg(
+        F.count_if((F.col("event_name") == CHOSE) & F.col("drv").isNotNull()).alias("chosen_drivers"),
+        F.count_if((F.col("event_name") == PUSH) & F.col("drv").isNotNull()).alias("pushed_drivers"))
+    return per.join(counts, "order_id", "left")
 
 
 def order_wide_fact(spark: SparkSession, data_dir: str) -> DataFrame:
