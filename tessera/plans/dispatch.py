@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.payments import payment_state
-from tessera.plans.rides import order_facts
+from tessera.plans.rides import order_facts, publish_by_local_day
 from tessera.sources.tables import Tables
 
 PAYLOAD_SCHEMA = ("order_id STRING, city_id STRING, round STRING, "
@@ -105,3 +105,8 @@ def order_wide_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.coalesce("pushed_drivers", zero) > 0).alias("was_pushed"),
         "paid_amount",
     )
+
+
+def publish_order_wide_fact(spark: SparkSession, data_dir: str, path: str, days=None) -> None:
+    """Overwrite one partition per local day of the wide order fact (order_id checked unique)."""
+    publish_by_local_day(order_wide_fact(spark, data_dir), path, ["order_id"], days)

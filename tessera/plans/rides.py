@@ -17,6 +17,7 @@ from tessera.functions.numeric import money_sum, ratio
 from tessera.functions.time import local_day
 from tessera.operators.cdc import current_state
 from tessera.operators.relational import ALL, bounded_broadcast, grouping_sets_metrics
+from tessera.sources.sinks import overwrite_partitions
 from tessera.sources.tables import Tables
 
 TEST_CITY = 999001
@@ -171,3 +172,43 @@ def history_columns(changes: DataFrame) -> DataFrame:
         (F.col("__deleted") == "true").alias("is_deleted"),
         "dt", "hour",
     )
+
+
+# ---------------------------------------------------------------- publishing
+
+def publish_by_local_day(df: DataFrame, path: str, keys: Sequence[str], days: Sequence | None = None) -> None:
+    """Replace the ``local_day`` partitions present in ``df`` (or only ``days``) after a key check.
+
+    Other days are untouched and a rerun of a day replaces it again; a listed
+    day without rows is emptied.
+    """
+    if days is not None:
+        df = df.where(F.col("local_day").isin([F.lit(d) for d in days]))
+    expected = [{"local_day": d.isoformat()} for d in days] if days is not None else None
+    overwrite_partitions(df, path, ["local_day"], unique_keys=keys, expected=expected)
+
+
+def publish_order_fact(spark: SparkSession, data_dir: str, path: str, days: Sequence | None = None) -> None:
+    """Write the order fact, one partition per local day, checking that order_id is unique."""
+    publish_by_local_day(ride_order_fact(spark, data_dir), path, ["order_id"], days)
+
+
+def publish_kpi_cube(spark: SparkSession, data_dir: str, path: str, days: Sequence | None = None) -> None:
+    """Overwrite the KPI cube's day partitions after checking that no (day, city, product) repeats."""
+    publish_by_local_day(operations_kpi_cube(spark, data_dir), path, ["local_day", "city_id", "serv_type"], days)
+
+
+def ingest_change_hour(spark: SparkSession, data_dir: str, history_path: str, dt: str, hour: str) -> None:
+    """Load one arrival hour of the change log into the history table.
+
+    The hour's partition is replaced with its distinct records, so loading
+    the same hour twice, or rerunning it, leaves the history unchanged.
+    """
+    c = Tables(spark, data_dir).ride_changes.where((F.col("dt") == dt) & (F.col("hour") == hour))
+    rows = history_columns(c).dropDuplicates()
+    overwrite_partitions(rows, history_path, ["dt", "hour"], expected=[{"dt": dt, "hour": hour}])
+
+
+def bootstrap_change_history(spark: SparkSession, data_dir: str, history_path: str) -> None:
+    """First run: write every arrival partition of the full change log into the history table."""
+    overwrite_partitions(ride_change_history(spark, data_dir), history_path, ["dt", "hour"])

@@ -17,7 +17,8 @@ from tessera.functions.numeric import change_ratio, ratio
 from tessera.functions.time import bucket_seconds, epoch_day
 from tessera.operators.relational import ALL, bounded_broadcast, grouping_sets_metrics
 from tessera.plans.rides import TEST_CITY, kpi_cube, order_facts
-from tessera.sources.sinks import no_nulls_for_serving, replace_day, write_single_csv
+from tessera.sources.sinks import no_nulls_for_serving, replace_day, upsert_by_key, write_single_csv
+from tessera.streaming.versioned import committed_versions
 from tessera.sources.tables import Tables
 
 MONTH_START_S = 1772323200  # 2026-03-01 00:00 UTC
@@ -283,3 +284,52 @@ def daily_city_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_daily_city_report(spark: SparkSession, data_dir: str, path: str) -> str:
     """Write the city report as one CSV file with a header, ordered by day then city."""
     return write_single_csv(daily_city_report_csv(spark, data_dir), path, order=["local_day", "city_id"])
+
+
+DASHBOARD_KEYS = ["bucket_ts", "city_id", "serv_type"]
+
+
+def precreate_dashboard_day(spark: SparkSession, data_dir: str, path: str, day: dt.date) -> None:
+    """Write zero rows for every bucket, city and product of a day, keeping rows already stored."""
+    start = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
+    grid = dashboard_grid(Tables(spark, data_dir).cities, start, start + 86400).select(
+        F.timestamp_seconds("bucket_s").alias("bucket_ts"), "city_id", F.col("serv_type").cast("int"),
+        *[F.lit(0).cast("bigint").alias(c) for c in ("orders", "users", "accepted", "picked", "finished",
+                                                      "finished_day_total")])
+    stored = _stored_dashboard(spark, path)
+    if stored is None:
+        grid.write.mode("overwrite").parquet(f"{path}/v=0")
+        return
+    merged = stored.unionByName(grid.join(stored.select(*DASHBOARD_KEYS), DASHBOARD_KEYS, "left_anti"))
+    _write_next_version(spark, merged, path)
+
+
+def upsert_dashboard_window(spark: SparkSession, data_dir: str, path: str, start_s: int, end_s: int) -> None:
+    """Recompute the dashboard buckets of [start_s, end_s) and upsert them by key, replacing whole rows.
+
+    Running totals are recomputed for the whole days the window touches, so
+    later buckets of those days stay consistent; rerunning a window leaves
+    the same table.
+    """
+    day0 = start_s - start_s % 86400
+    day1 = end_s + (-end_s) % 86400
+    t = Tables(spark, data_dir)
+    f = order_facts(t, extra=["create_time", "take_time", "pickup_time", "arrive_time"])
+    fresh = ten_minute_dashboard(f, t.cities, day0, day1)
+    stored = _stored_dashboard(spark, path)
+    merged = fresh if stored is None else upsert_by_key(stored, fresh, DASHBOARD_KEYS)
+    _write_next_version(spark, merged, path)
+
+
+def read_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    return _stored_dashboard(spark, path)
+
+
+def _stored_dashboard(spark: SparkSession, path: str):
+    vs = committed_versions(spark, path, "v")
+    return spark.read.parquet(f"{path}/v={vs[-1]}") if vs else None
+
+
+def _write_next_version(spark: SparkSession, df: DataFrame, path: str) -> None:
+    vs = committed_versions(spark, path, "v")
+    df.write.mode("overwrite").parquet(f"{path}/v={(vs[-1] + 1) if vs else 0}")
