@@ -44,10 +44,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
 def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, agg) -> DataFrame:
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
-    order_fields = [_col(o).alias(f"_ord{i}") for i, o in enumerate(order)]
-    packed = F.struct(*order_fields, *[F.col(c) for c in payload])
-    picked = df.groupBy(*keys).agg(agg(packed).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in payload])
+    ordered = df.select(*[F.col(f"`{c}`") for c in df.columns],
+                        *[_col(o).alias(f"_ord{i}") for i, o in enumerate(order)])
+    fields = [f"'_ord{i}', _ord{i}" for i in range(len(order))] + [f"'{c}', `{c}`" for c in payload]
+    fn = "max" if agg is F.max else "min"
+    picked = ordered.groupBy(*keys).agg(F.expr(f"{fn}(named_struct({', '.join(fields)}))").alias("_row"))
+    return picked.selectExpr(*[f"`{k}`" for k in keys], *[f"_row.`{c}` AS `{c}`" for c in payload])
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
@@ -86,11 +88,17 @@ def grouping_sets_metrics(df: DataFrame, sets: Sequence[Sequence[str]], metrics:
     label_cols = list(label_cols) if label_cols is not None else dims
     grouped = df.groupingSets([[F.col(c) for c in s] for s in sets], *[F.col(c) for c in dims])
     out = grouped.agg(*metrics, *[F.grouping(c).alias(f"_g_{c}") for c in label_cols])
-    for c in label_cols:
-        label = all_value[c] if isinstance(all_value, dict) else all_value
-        out = out.withColumn(c, F.when(F.col(f"_g_{c}") == 1, F.lit(label).cast(df.schema[c].dataType))
-                             .otherwise(F.col(c)))
-    return out.drop(*[f"_g_{c}" for c in label_cols])
+    relabel = []
+    for c in out.columns:
+        if c.startswith("_g_"):
+            continue
+        if c in label_cols:
+            label = all_value[c] if isinstance(all_value, dict) else all_value
+            relabel.append(F.when(F.col(f"_g_{c}") == 1, F.lit(label).cast(df.schema[c].dataType))
+                           .otherwise(F.col(c)).alias(c))
+        else:
+            relabel.append(F.col(f"`{c}`"))
+    return out.select(*relabel)
 
 
 def cube_sets(fixed: Sequence[str], dims: Sequence[str]) -> list[list[str]]:
