@@ -20,8 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.time import hour_of_ts
-from tessera.operators.cdc import current_state
+from tessera.functions.time import epoch_day, hour_of_ts
+from tessera.operators.cdc import change_order, is_delete
+from tessera.operators.relational import latest_per_key
 from tessera.plans.app_events import flatten_envelopes
 from tessera.plans.rides import SNAPSHOT_COLUMNS
 from tessera.plans.wallet import transaction_state
@@ -58,16 +59,22 @@ _CHANGE_COLUMNS = list(dict.fromkeys(SNAPSHOT_COLUMNS + ["__ts_ms", "__file", "_
 
 
 def snapshot_batch(root: str):
-    """``foreachBatch`` handler keeping the order snapshot current (delete records stay stored)."""
+    """``foreachBatch`` handler keeping the order state current.
+
+    The stored state is the newest change per order *including* delete
+    records (tombstones), so an older change arriving after a delete cannot
+    revive the order and a newer re-insert can.  Each batch merges only the
+    previous state of the orders it touches with its own records; the change
+    history is never rescanned.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        recs = batch.select(*_CHANGE_COLUMNS).dropDuplicates()
-        vs.write_records(recs, root, batch_id)
+        recs = batch.select(*_CHANGE_COLUMNS)
         touched = recs.select("id").distinct()
-        history = vs.read_records(spark, root, _ddl(recs), batch_id).join(touched, "id", "left_semi")
-        fresh = current_state(history, ["id"]).select(*SNAPSHOT_COLUMNS, F.col("__ts_ms").alias("version_ms"))
-        prev = vs.read_output(spark, root, _ddl(fresh), before=batch_id)
+        prev = vs.read_output(spark, root, _ddl(recs), before=batch_id)
+        candidates = prev.join(touched, "id", "left_semi").unionByName(recs)
+        fresh = latest_per_key(candidates, ["id"], change_order())
         vs.write_output(vs.replace_groups(prev, fresh, touched, ["id"]), root, batch_id)
 
     return handle
@@ -79,11 +86,17 @@ def run_snapshot_stream(spark: SparkSession, source: str, root: str, checkpoint:
     run_file_stream(spark, source, schema_of("ride_changes"), snapshot_batch(root), checkpoint, glob, max_files)
 
 
+def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The published snapshot: the stored state without deleted orders."""
+    state = current_output(spark, root)
+    return state.where(~is_delete()).select(*SNAPSHOT_COLUMNS, F.col("__ts_ms").alias("version_ms"))
+
+
 def ride_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the snapshot stream over the folder's change log and return the resulting snapshot."""
     root = scratch_path(spark, "ride-snapshot-stream")
     run_snapshot_stream(spark, data_dir, f"{root}/state", f"{root}/checkpoint", glob="ride_changes.parquet")
-    return current_output(spark, f"{root}/state").select(
+    return current_snapshot(spark, f"{root}/state").select(
         "id", "status", "driver_id", "city_id", "price", "finish_time", "cancel_time", "version_ms")
 
 
@@ -113,10 +126,13 @@ def event_count_batch(root: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        recs = event_records(batch).dropDuplicates(["event_key"])
-        vs.write_records(recs, root, batch_id)
+        recs = event_records(batch).dropDuplicates(["event_key"]) \
+            .withColumn("window_day", epoch_day(F.unix_seconds("window_start")))
+        vs.write_records(recs, root, batch_id, "window_day")
         touched = recs.select(*_WINDOW_KEYS).distinct()
-        stored = vs.read_records(spark, root, _ddl(recs), batch_id)
+        # Only the days this batch touches are read back; the list is bounded by the batch's time span.
+        days = [r[0] for r in recs.select("window_day").distinct().collect()]
+        stored = vs.read_records(spark, root, _ddl(recs), batch_id, "window_day", days)
         t = touched.select(*[F.col(k).alias(f"_t_{k}") for k in _WINDOW_KEYS])
         cond = None
         for k in _WINDOW_KEYS:
@@ -156,28 +172,35 @@ def hourly_summary(state: DataFrame) -> DataFrame:
 def restate_batch(root: str, recent_hours: int = 2):
     """``foreachBatch`` handler restating every hour the batch touches, and the latest hours.
 
-    A transaction's hour is that of its create time.  The hours of all
-    versions of the batch's transactions are restated from the latest
-    version of every transaction in those hours, so a PENDING row finalised
-    later counts only under its final status.
+    Two versioned outputs live under ``root``: ``state`` holds the newest
+    version of every transaction, ``summary`` the hourly summary.  A batch
+    merges the previous state of the transactions it touches with its own
+    rows, then restates the hours of their previous and new versions (plus
+    the latest ``recent_hours`` hours of the batch) from the new state, so a
+    PENDING row finalised later counts only under its final status and a
+    version that moves to another hour leaves its old hour corrected.
     """
+    state_root, summary_root = f"{root}/state", f"{root}/summary"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         recs = batch.dropDuplicates()
-        vs.write_records(recs, root, batch_id)
-        stored = vs.read_records(spark, root, _ddl(recs), batch_id).withColumn("_h", hour_of_ts("create_time"))
-        changed = recs.select("order_no").distinct()
-        hours = stored.join(changed, "order_no", "left_semi").select("_h").distinct()
-        latest = recs.select(hour_of_ts("create_time").alias("_h")).distinct() \
-            .orderBy(F.col("_h").desc()).limit(recent_hours)
+        prev = vs.read_output(spark, state_root, _ddl(recs), before=batch_id)
+        touched = recs.select("order_no").distinct()
+        old_versions = prev.join(touched, "order_no", "left_semi")
+        fresh = latest_per_key(old_versions.unionByName(recs), ["order_no"], [F.col("update_time")])
+        state = vs.replace_groups(prev, fresh, touched, ["order_no"])
+        vs.write_output(state, state_root, batch_id)
+        state = vs.read_output(spark, state_root, _ddl(recs), before=batch_id + 1)
+        hours = old_versions.select(hour_of_ts("create_time").alias("hour")) \
+            .unionByName(fresh.select(hour_of_ts("create_time").alias("hour")))
+        latest = recs.select(hour_of_ts("create_time").alias("hour")).distinct() \
+            .orderBy(F.col("hour").desc()).limit(recent_hours)
         hours = hours.unionByName(latest).distinct()
-        orders = stored.join(hours, "_h", "left_semi").select("order_no").distinct()
-        state = transaction_state(stored.join(orders, "order_no", "left_semi").drop("_h"))
-        fresh = hourly_summary(state).join(hours.select(F.col("_h").alias("hour")), "hour", "left_semi")
-        prev = vs.read_output(spark, root, _ddl(fresh), before=batch_id)
-        vs.write_output(vs.replace_groups(prev, fresh, hours.select(F.col("_h").alias("hour")), ["hour"]),
-                        root, batch_id)
+        in_hours = state.withColumn("hour", hour_of_ts("create_time")).join(hours, "hour", "left_semi").drop("hour")
+        fresh_summary = hourly_summary(transaction_state(in_hours))
+        prev_summary = vs.read_output(spark, summary_root, _ddl(fresh_summary), before=batch_id)
+        vs.write_output(vs.replace_groups(prev_summary, fresh_summary, hours, ["hour"]), summary_root, batch_id)
 
     return handle
 
@@ -191,6 +214,7 @@ def run_restate_stream(spark: SparkSession, source: str, root: str, checkpoint:
 def restate_recent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the restating stream over the folder's wallet ledger and return the hourly summary."""
     root = scratch_path(spark, "restate-hours-stream")
-    run_restate_stream(spark, data_dir, f"{root}/state", f"{root}/checkpoint", glob="wallet_ledger.parquet")
-    return current_output(spark, f"{root}/state").select("hour", "service", "order_status", "txns", "amount", "users")
+    run_restate_stream(spark, data_dir, f"{root}/job", f"{root}/checkpoint", glob="wallet_ledger.parquet")
+    return current_output(spark, f"{root}/job/summary").select(
+        "hour", "service", "order_status", "txns", "amount", "users")
 

@@ -52,20 +52,32 @@ def read_output(spark: SparkSession, root: str, schema: str, before: int | None
 
 
 def write_output(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/out/v={batch_id}")
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{root}/out/v={batch_id}")
 
 
-def write_records(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/records/batch={batch_id}")
+def write_records(df: DataFrame, root: str, batch_id: int, partition_col: str | None = None) -> None:
+    """Store a batch's records, optionally partitioned (for example by day) for pruned reads."""
+    # The whole batch folder is replaced (static mode), which also writes the completion marker.
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_col:
+        w = w.partitionBy(partition_col)
+    w.parquet(f"{root}/records/batch={batch_id}")
 
 
-def read_records(spark: SparkSession, root: str, schema: str, upto: int) -> DataFrame:
-    """All stored records of batches up to and including ``upto``."""
+def read_records(spark: SparkSession, root: str, schema: str, upto: int, partition_col: str | None = None,
+                 values: list | None = None) -> DataFrame:
+    """Stored records of batches up to ``upto``; with ``values`` only those partitions are listed and read."""
     ids = [b for b in committed_versions(spark, f"{root}/records", "batch") if b <= upto]
     if not ids:
         return spark.createDataFrame([], schema)
-    paths = [f"{root}/records/batch={b}" for b in ids]
-    return spark.read.schema(schema).parquet(*paths)
+    out = None
+    for b in ids:
+        base = f"{root}/records/batch={b}"
+        df = spark.read.schema(schema).option("basePath", base).parquet(base)
+        if partition_col and values is not None:
+            df = df.where(F.col(partition_col).isin(values))
+        out = df if out is None else out.unionByName(df)
+    return out
 
 
 def replace_groups(prev: DataFrame, fresh: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:

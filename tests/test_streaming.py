@@ -56,7 +56,7 @@ def test_snapshot_stream_survives_restart_and_equals_batch(spark, sf_dir, scratc
     _stage(spark, parts[half:], src)
     jobs.run_snapshot_stream(spark, src, root, ckpt, max_files=4)
     cols = ["id", "status", "driver_id", "city_id", "price", "finish_time", "cancel_time", "version_ms"]
-    got = jobs.current_output(spark, root).select(*cols)
+    got = jobs.current_snapshot(spark, root).select(*cols)
     want = rides.ride_order_snapshot(spark, sf_dir).select(*cols)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -106,7 +106,7 @@ def test_restate_stream_in_update_order_equals_state_summary(spark, sf_dir, scra
     jobs.run_restate_stream(spark, src, root, ckpt, max_files=5)
     _stage(spark, parts, src)
     jobs.run_restate_stream(spark, src, root, ckpt, max_files=5)
-    got = jobs.current_output(spark, root)
+    got = jobs.current_output(spark, f"{root}/summary")
     want = jobs.hourly_summary(wallet.wallet_transaction_state(spark, sf_dir))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
