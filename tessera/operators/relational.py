@@ -26,7 +26,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
 
     The check reads at most ``max_rows + 1`` rows.  Beyond the bound the frame
     is returned unchanged and the planner falls back to a shuffled join.  The
-    verdict is remembered per logical plan and set of input files (a rewritten
+    result is remembered per logical plan and set of input files (a rewritten
     table has new file names), so a dimension is counted once per process.
     """
     try:
