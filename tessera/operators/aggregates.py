@@ -1,0 +1,79 @@
+"""Generic aggregation helpers: tumbling windows, modes, top rows, set unions and long-form metrics."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def tumbling_metrics(df: DataFrame, ts: str, width: str, dims: Sequence[str], metrics: Sequence[Column]) -> DataFrame:
+    """Metrics per fixed window (``'10 minutes'``) of a timestamp column and the given dimensions.
+
+    Works unchanged on a streaming DataFrame (add ``withWatermark`` upstream);
+    for exact distinct counts deduplicate to the entity first.
+    """
+    out = df.groupBy(F.window(ts, width).alias("window"), *dims).agg(*metrics)
+    return out.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                      *[c for c in out.columns if c != "window"])
+
+
+def mode_per_group(df: DataFrame, keys: Sequence[str], col: str, alias: str | None = None) -> DataFrame:
+    """Most frequent value of ``col`` per group (ties to the smallest value)."""
+    return df.groupBy(*keys).agg(F.mode(col, deterministic=True).alias(alias or f"{col}_mode"))
+
+
+def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """Global top ``n`` rows: each partition keeps its own top ``n`` before one small merge."""
+    return df.orderBy(*order).limit(n)
+
+
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """Bag union by column name."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=allow_missing)
+    return out
+
+
+def union_distinct(frames: Iterable[DataFrame]) -> DataFrame:
+    """Set union by column name."""
+    return union_all(frames).distinct()
+
+
+def partition_stats(df: DataFrame, keys: Sequence[str], metrics: dict[str, Column]) -> DataFrame:
+    """Whole-group aggregates attached to every row (shares, first/last marks) via a grouped join.
+
+    A grouped aggregate joined back on the keys keeps partial aggregation;
+    a window over a hot key would hold its whole group in one task.
+    """
+    agg = df.groupBy(*keys).agg(*[m.alias(name) for name, m in metrics.items()])
+    return df.join(agg, list(keys), "left")
+
+
+def rank_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], method: str = "rank",
+              name: str = "rank_no") -> DataFrame:
+    """``rank``, ``dense_rank`` or ``row_number`` within each group."""
+    fn = {"rank": F.rank, "dense_rank": F.dense_rank, "row_number": F.row_number}[method]
+    return df.withColumn(name, fn().over(Window.partitionBy(*keys).orderBy(*order)))
+
+
+def metrics_long(df: DataFrame, dims: Sequence[str], metrics: Sequence[str], cast: str = "double") -> DataFrame:
+    """One row per dimension tuple and metric name with its value."""
+    wide = df.select(*dims, *[F.col(m).cast(cast).alias(m) for m in metrics])
+    return wide.unpivot(list(dims), list(metrics), "metric", "value")
+
+
+def arg_extreme(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], latest: bool = True
+                ) -> DataFrame:
+    """Values of the row with the greatest (or smallest) ``order`` per group."""
+    fn = F.max_by if latest else F.min_by
+    return df.groupBy(*keys).agg(*[fn(c, order).alias(c) for c in cols])
+
+
+def count_distribution(df: DataFrame, entity: str, dims: Sequence[str], name: str = "n") -> DataFrame:
+    """How many entities have exactly ``n`` rows per dimension tuple."""
+    per = df.groupBy(*dims, entity).agg(F.count(F.lit(1)).alias(name))
+    return per.groupBy(*dims, name).agg(F.count(F.lit(1)).alias("entities"))
