@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.numeric import money_sum, ratio
 from tessera.functions.text import normalize_reason
 from tessera.functions.time import epoch_day, iso_week_label, week_start
-from tessera.operators.relational import ALL, earliest_per_key, grouping_sets_metrics, latest_per_key
+from tessera.operators.relational import ALL, earliest_per_key, grouping_sets_metrics
 from tessera.operators.sequence import activity_streaks, neighbours
 from tessera.plans.rides import order_facts
 from tessera.sources.sinks import export_csv
