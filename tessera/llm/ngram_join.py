@@ -6,15 +6,13 @@ a shared one.  Where even the prefix consists of frequent shingles, as in texts
 made of common passages, it is extended and pairs of neighbouring shingles are
 indexed instead, which far fewer documents share.
 
-Documents that share a key are not all paired with each other.  Each is compared
-with the most connected document under the key, and only documents that still are in different
-groups afterwards are compared further, so a group of near copies costs a star
-of comparisons while no link between groups is lost.
+Documents that share a key are not all paired with each other.  Each is compared with
+one document under the key, and only documents that are in different groups
+afterwards are compared further, if a small sketch of their sets allows a link.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +27,6 @@ from tessera.llm.tables import corpus_table, free_shuffles, stored
 
 #: Shingles in more documents than this are indexed in pairs.
 FREQUENT = 64
-#: Documents under a key that are compared all with all; more are compared with one pivot at a time.
-FEW = 32
 
 
 class _Hashes(dict):
@@ -67,25 +63,30 @@ def margin(n: int, percent: int) -> int:
     return most_missing(n, percent) // 3 + 1
 
 
-def keys_of(shared: list[tuple[int, int]], n: int, percent: int) -> list[int]:
-    """Index keys of a set of ``n`` shingles, from its (frequency, hash) pairs that other documents have too.
+def keys_of(counts: np.ndarray, shared: np.ndarray, n: int, percent: int) -> np.ndarray:
+    """Index keys of a set of ``n`` shingles, from the hashes and document counts of those that other documents have too.
 
     Shingles that no other document has come first in the order and fill the prefix
     without a key.  If the prefix ends among rare shingles, it alone gives keys.  If not,
     all rare shingles do, and so do neighbouring pairs of frequent ones, over a stretch
     so long that differences cannot part them all.
     """
-    shared.sort()
     left = most_missing(n, percent) - (n - len(shared)) + 1
     if left <= 0:
-        return []
-    rare = [h for f, h in shared if f <= FREQUENT]
-    if len(rare) >= left:
-        return rare[:left]
-    often = [h for f, h in shared if f > FREQUENT]
-    differences = (100 - percent) * n // percent - (n - len(shared)) - len(rare)
-    stretch = often[:max(2, 2 * differences + 2)]
-    return rare + [(a * 31 ^ b * 0x1000193 + 7) % (1 << 63) for a, b in zip(stretch, stretch[1:])]
+        return shared[:0]
+    order = np.lexsort((shared, counts))
+    rare = int((counts <= FREQUENT).sum())
+    if rare >= left:
+        return shared[order[:left]]
+    differences = (100 - percent) * n // percent - (n - len(shared)) - rare
+    often = shared[order[rare:rare + max(2, 2 * differences + 2)]]
+    return np.concatenate([shared[order[:rare]], often[:-1] * 31 ^ often[1:] * 0x1000193 + 7])
+
+
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """1024 bits, each the parity of the shingles that fall on it; two sets differ in as many shingles as bits at least."""
+    odd = np.bincount((shingles % 1024).astype(np.int64), minlength=1024) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _sets(docs: DataFrame, size: int, schema: str, row) -> DataFrame:
@@ -151,20 +152,19 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     free_shuffles(spark)
 
     texts = docs.select("doc_id", "text").join(open_, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stored(_sets(texts, size, "n int, shingles array<long>", lambda s: (len(s), s.view(np.int64))), "shingle-sets")
+    sets = stored(_sets(texts, size, "n int, shingles array<long>, parities array<long>", lambda s: (len(s), s.view(np.int64), parities(s))), "shingle-sets")
     exploded = sets.select("doc_id", "n", F.explode("shingles").alias("shingle"))
     frequencies = stored(exploded.groupBy("shingle").count().where("count > 1"), "shingle-frequencies")
     free_shuffles(spark)
 
     @F.pandas_udf("array<long>")
-    def keys(n: pd.Series, common: pd.Series) -> pd.Series:
-        return pd.Series([keys_of([(r["count"], r["shingle"]) for r in c], k, percent) for k, c in zip(n, common)])
+    def keys(n: pd.Series, counts: pd.Series, shared: pd.Series) -> pd.Series:
+        return pd.Series([keys_of(c, s, k, percent) for k, c, s in zip(n, counts, shared)])
 
     ranked = exploded.join(frequencies, "shingle").groupBy("doc_id", "n").agg(F.collect_list(F.struct("count", "shingle")).alias("common"), F.sum("count").alias("weight"))
-    index = ranked.select("doc_id", "n", "weight", F.explode(keys("n", "common")).alias("key")).distinct()
-    index = stored(index, "index")
+    index = ranked.select("doc_id", "n", "weight", F.explode(keys("n", "common.count", "common.shingle")).alias("key")).distinct()
+    links = _links(stored(index, "index"), sets, percent)
     free_shuffles(spark)
-    links = _links(index, sets, percent)
 
     found = connected_components(links)
     merged = classes.join(found.withColumnRenamed("node", "class"), "class", "left").select("mark1", "mark2", F.coalesce("component", "class").alias("component_id"))
@@ -175,35 +175,34 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 def _links(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that join all documents which chains of links join, from the documents under each key.
 
-    Round by round, every document is compared with one pivot of each key that still
-    holds several groups; a group is what is linked with one pivot.  Documents that were
-    a pivot leave the key, having met all others.  Once a key has few documents left,
-    all pairs of different groups are compared at once.  So each pair that shares a key
-    is compared, or known to be joined already.
+    First every document is compared with one pivot of each of its keys: the one with the
+    most frequent shingles, which near copies have in common.  What is linked with one
+    pivot is a group.  Under keys that then still hold several groups, documents of
+    different groups are compared if their sizes and parities allow a link.
     """
-    near = F.expr(f"100 * least(n, other.n) >= {percent} * greatest(n, other.n) AND hub <> other.hub")
-    pair = (F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b"))
-    member = F.struct("weight", "doc_id", "n", "hub")
     index = index.withColumn("hub", F.struct("weight", "doc_id"))
-    links = tried = None
-    while True:
-        mixed = (index.groupBy("key").agg(F.max(member).alias("other"), F.min("hub").alias("low"), F.max("hub").alias("high"), F.count("*").alias("held"))
-                 .where("low < high").drop("low", "high"))
-        met = stored(index.join(mixed, "key"), "open-keys")
-        if not met.take(1):
-            return links if links is not None else sets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
-        few = F.col("held") <= (0 if links is None else FEW)
-        small = met.where(few).drop("other")
-        pairs = met.where(~few).where(near).select(*pair).union(
-            small.join(small.select("key", member.alias("other")), "key").where("doc_id < other.doc_id").where(near).select(*pair)).distinct()
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        new = stored(_compared(pairs, sets, percent), "similar-pairs")
-        tried, links = (pairs, new) if links is None else (tried.union(pairs), links.union(new))
-        # a document joins the heaviest group that it is linked with
-        hubs = met.select("doc_id", "hub").distinct()
-        moved = new.union(new.select("b", "a")).join(hubs.withColumnRenamed("doc_id", "b"), "b").groupBy("a").agg(F.max("hub").alias("joined"))
-        index = (met.where(~few).where("doc_id <> other.doc_id").join(moved.withColumnRenamed("a", "doc_id"), "doc_id", "left")
-                 .select("key", "doc_id", "n", "weight", F.greatest("hub", "joined").alias("hub")))
+
+    def mixed(rows: DataFrame) -> DataFrame:
+        keys = rows.groupBy("key").agg(F.max(F.struct("weight", "doc_id", "n")).alias("pivot"), F.min("hub").alias("low"), F.max("hub").alias("high"))
+        return stored(rows.join(stored(keys.where("low < high").select("key", "pivot"), "mixed-keys"), "key"), "mixed")
+
+    met = mixed(index)
+    pairs = (met.where("doc_id <> pivot.doc_id").where(f"100 * least(n, pivot.n) >= {percent} * greatest(n, pivot.n)")
+             .select(F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b")).distinct())
+    tried = stored(pairs, "pivot-pairs")
+    links = stored(_compared(tried, sets, percent), "pivot-links")
+
+    # a document belongs to the heaviest one that it is linked with, or to itself
+    hubs = index.select("doc_id", "hub").distinct()
+    joined = links.union(links.select("b", "a")).join(hubs.withColumnRenamed("doc_id", "b"), "b").groupBy("a").agg(F.max("hub").alias("joined"))
+    rest = met.drop("pivot").join(joined.withColumnRenamed("a", "doc_id"), "doc_id", "left").withColumn("hub", F.greatest("hub", "joined")).drop("joined")
+    rest = stored(mixed(rest).drop("pivot").join(sets.select("doc_id", "parities"), "doc_id"), "rest")
+    x, y = rest.alias("x"), rest.alias("y")
+    unlike = sum((F.bit_count(F.get("x.parities", k).bitwiseXOR(F.get("y.parities", k))) for k in range(16)), F.lit(0))
+    near = F.expr(f"x.doc_id < y.doc_id AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) AND x.hub <> y.hub")
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & near & ((100 + percent) * unlike <= (100 - percent) * (F.col("x.n") + F.col("y.n"))))
+    pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    return links.union(stored(_compared(stored(pairs, "pairs"), sets, percent), "links"))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
