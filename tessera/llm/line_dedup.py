@@ -38,21 +38,21 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "at")
     firsts = stored(found.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-windows")
     later = found.join(firsts, ["h1", "h2"]).where(place > F.col("first"))
-    covered = later.groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
-    starts = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.array(s, s + 1, s + 2))))
-    covered = covered.select("doc_id", F.array_sort(starts).alias("gone"))
-    return (docs.drop("removed_lines").join(covered, "doc_id", "left")
-            .withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept_text(F.col("text"), F.col("gone"))))
-            .withColumn("removed_lines", F.coalesce(F.size("gone"), F.lit(0)))
+    covered = later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("starts"))
+    gone = F.aggregate(F.zip_with("starts", F.slice("starts", 2, F.size("starts")), lambda a, b: F.least(F.coalesce(b - a, F.lit(3)), F.lit(3))), F.lit(0), lambda n, x: n + x)
+    return (docs.drop("removed_lines").join(covered.withColumn("removed_lines", gone), "doc_id", "left")
+            .withColumn("text", F.when(F.col("starts").isNull(), F.col("text")).otherwise(kept_text(F.col("text"), F.col("starts"))))
+            .withColumn("removed_lines", F.coalesce("removed_lines", F.lit(0)))
             .select(*docs.drop("removed_lines").columns, "removed_lines"))
 
 
-def kept_text(text: Column, gone: Column) -> Column:
-    """The lines whose numbers are not in ``gone``, joined."""
-    marks = F.map_from_arrays(gone, gone)
-    held = F.transform(F.array(F.struct(lines(text).alias("all"), marks.alias("marks"))),
-                       lambda x: F.array_join(F.filter(x["all"], lambda line, i: F.isnull(x["marks"][i])), ""))
-    return held[0]
+def kept_text(text: Column, starts: Column) -> Column:
+    """The lines that none of the windows beginning at ``starts`` covers, joined."""
+    def between(x: Column) -> Column:
+        # from the end of each window, and from the text's start, to the next window
+        ends, nexts = F.concat(F.array(F.lit(0)), F.transform(x["starts"], lambda s: s + 3)), F.concat(x["starts"], F.array(F.size(x["lines"])))
+        return F.array_join(F.flatten(F.zip_with(ends, nexts, lambda a, b: F.slice(x["lines"], a + 1, F.greatest(b - a, F.lit(0))))), "")
+    return F.transform(F.array(F.struct(lines(text).alias("lines"), starts.alias("starts"))), between)[0]
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
