@@ -21,8 +21,10 @@ def tokenizer_definition(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text(encoding="utf-8")
 
 
-#: Marks that such a tokenizer splits from the letter before them.
-STOPS = frozenset(".,;:!?")
+#: Marks that such a tokenizer splits, together, from the letter before them.
+MARKS = r"""!"#$%&()*+,-./:;<=>?@[\]^_`{|}~"""
+#: Byte-level vocabularies write bytes without a visible character as letters from U+0100 on.
+BYTE_LETTERS = {b: 0x100 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class _Words(dict):
@@ -35,10 +37,11 @@ class _Words(dict):
         self.model = None
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in STOPS and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        elif self.model and word.isascii() and word.isalpha():
-            ids = array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+        stem = word.rstrip(MARKS)
+        if stem != word and stem[-1:].isalpha():
+            ids = self[stem] + self[word[len(stem):]]
+        elif self.model and word.isalpha() and len(word) < 64:
+            ids = array("I", [t.id for t in self.model.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(self) >= REMEMBERED_WORDS:
@@ -64,7 +67,8 @@ class Encoder:
         self.words = _Words(self.tokenizer)
         encode = lambda s: self.tokenizer.encode(s, add_special_tokens=False).ids
         apart = encode("ab") + encode("c") + encode(",") + encode("d")
-        if all([t.id for t in self.tokenizer.model.tokenize(w)] == encode(w) for w in ("a", "the", "zymurgy", "unlikelihood")):
+        letters = lambda w: w.encode().decode("latin-1").translate(BYTE_LETTERS)
+        if all([t.id for t in self.tokenizer.model.tokenize(letters(w))] == encode(w) for w in ("a", "the", "zymurgy", "más", "überfluß", "à", "è", "þí")):
             self.words.model = self.tokenizer.model
         self.by_word = encode("Ab \n C, d") == apart and not encode(" ") and not encode("\n")
 
