@@ -18,7 +18,7 @@ def lines(text: Column) -> Column:
 
 def windows(docs: DataFrame) -> DataFrame:
     """One row per three consecutive lines of a document: where they start, and two hashes of them."""
-    hashes = docs.select("doc_id", F.transform(lines(F.col("text")), lambda x: F.xxhash64(F.trim(x))).alias("h"))
+    hashes = docs.select("doc_id", F.transform(lines(F.col("text")), lambda x: F.xxhash64(F.btrim(x, F.lit(" \t\r\n")))).alias("h"))
     rest = lambda k: F.slice("h", k + 1, F.greatest(F.size("h") - 2, F.lit(0)))
     three = hashes.where(F.size("h") >= 3).select("doc_id", F.posexplode(F.arrays_zip(rest(0).alias("a"), rest(1).alias("b"), rest(2).alias("c"))).alias("at", "w"))
     return three.select("doc_id", "at", F.xxhash64("w.a", "w.b", "w.c").alias("h1"), F.hash("w.c", "w.a", "w.b").alias("h2"))
