@@ -61,8 +61,8 @@ def collect_joined(df: DataFrame, keys: list[str], value: str, order: list[str],
                    distinct: bool = False) -> DataFrame:
     """Per group, the values joined into one text in an explicit order."""
     packed = F.struct(*[F.col(o) for o in order], F.col(value).cast("string").alias("_v"))
-    agg = F.collect_set(packed) if distinct else F.collect_list(packed)
-    return df.groupBy(*keys).agg(F.array_join(F.transform(F.array_sort(agg), lambda s: s["_v"]), sep).alias(value))
+    values = F.transform(F.array_sort(F.collect_list(packed)), lambda s: s["_v"])
+    return df.groupBy(*keys).agg(F.array_join(F.array_distinct(values) if distinct else values, sep).alias(value))
 
 
 def decrypt_prefix(c, key: str, n: int = 6, mode: str = "ECB") -> Column:

@@ -22,6 +22,8 @@ def state_durations(log: DataFrame, entity: str, ts: str, state: str, on: str, o
     """
     d = log.withColumn("_day", epoch_day(ts))
     w = Window.partitionBy(entity, "_day").orderBy(ts)
+    before = F.lag(state).over(w)
+    d = d.withColumn("_changed", before.isNull() | (before != F.col(state))).where("_changed").drop("_changed")
     marked = d.withColumn("_next_off", F.min(F.when(F.col(state) == off, F.col(ts))).over(
         w.rowsBetween(1, Window.unboundedFollowing)))
     ons = marked.where(F.col(state) == on)
@@ -122,12 +124,12 @@ def unify_ledger(ledger: DataFrame, directions: Mapping[str, str], service: str
     ``directions`` maps a cleaned service name to ``out`` (money leaves the
     originator) or ``in`` (money reaches the originator); other services are
     ``internal``.  ``signed_amount`` is negative when money leaves the
-    originator.
+    originator and 0 unless the transaction succeeded.
     """
     dmap = F.create_map(*[x for k, v in directions.items() for x in (F.lit(k), F.lit(v))])
     direction = F.coalesce(F.try_element_at(dmap, F.col(service)), F.lit("internal"))
     has_cp = F.col("affiliate_id").isNotNull() & (F.trim("affiliate_id") != "")
-    sign = F.when(direction == "out", -1).when(direction == "in", 1).otherwise(0)
+    sign = F.when(F.col("order_status") != "SUCCESS", 0).when(direction == "out", -1).when(direction == "in", 1).otherwise(0)
     return ledger.select(
         "order_no", F.col(service).alias("service"), "order_status",
         F.col("originator_id"), F.col("originator_type"),

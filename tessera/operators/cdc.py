@@ -91,7 +91,7 @@ def last_seen(prev: DataFrame, today: DataFrame, keys: Sequence[str], order: Seq
     return latest_per_key(prev.unionByName(today), keys, order)
 
 
-def bootstrap_changes(snapshot: DataFrame, at_ms: int, file_name: str = "bootstrap") -> DataFrame:
+def bootstrap_changes(snapshot: DataFrame, at_ms: int, file_name: str = "") -> DataFrame:
     """Wrap a full table dump in change metadata so it can seed a change history.
 
     The synthetic records sort before any real change at the same instant.

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.geo import grid_cell, point_in_ring, valid_point
-from tessera.operators.relational import bounded_broadcast
 
 
 def fence_cells(fences: DataFrame, ring: str = "points", cell_deg: float = 0.05) -> DataFrame:
@@ -37,7 +36,7 @@ def geofence_join(points: DataFrame, fences: DataFrame, lat: str = "lat", lng: s
 
     Points at 0,0 or with missing coordinates match nothing.
     """
-    cells = bounded_broadcast(fence_cells(fences, ring, cell_deg), max_fence_cells)
+    cells = fence_cells(fences, ring, cell_deg)
     p = points.where(valid_point(lat, lng)) \
         .withColumn("cell_lat", grid_cell(F.col(lat), cell_deg)) \
         .withColumn("cell_lng", grid_cell(F.col(lng), cell_deg))

@@ -1,7 +1,7 @@
 """Parent-pointer hierarchies: ancestor walks and per-level flattening.
 
-The staff tree is a fixed-size dimension, so each hop joins the walking
-frontier with a broadcast copy of the tree.  Hops are unrolled lazily in
+Each hop joins the walking frontier with the tree; Spark broadcasts the tree
+if its size in bytes allows.  Hops are unrolled lazily in
 blocks; one count per block checks whether any walk is still going, so a
 deep or corrupt tree cannot loop forever (a repeated id ends its walk).
 """
@@ -11,19 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import bounded_broadcast
 from tessera.session import checkpoint_root
 
 
 def ancestor_walks(tree: DataFrame, id_col: str = "id", parent_col: str = "leader_id", level_col: str = "job_id",
-                   block: int = 8, max_hops: int = 1024) -> DataFrame:
+                   block: int = 8) -> DataFrame:
     """For every member, the walk up its parent pointers as an array of (id, level) structs.
 
     The walk starts at the member, follows ``parent_col`` and stops at 0 (or
     NULL), at a parent that is not on file, or when an id would repeat.
     """
     nodes = tree.select(F.col(id_col).alias("_nid"), F.col(parent_col).alias("_npar"), F.col(level_col).alias("_nlvl"))
-    nodes = bounded_broadcast(nodes, 5_000_000)
     state = tree.select(
         F.col(id_col).alias("member"),
         F.array(F.struct(F.col(id_col).alias("id"), F.col(level_col).alias("level"))).alias("walk"),
@@ -46,7 +44,7 @@ def ancestor_walks(tree: DataFrame, id_col: str = "id", parent_col: str = "leade
             checkpoint_root(tree.sparkSession)
             state = state.checkpoint(eager=True)
         still = state.where(F.col("next_id").isNotNull() & (F.col("next_id") != 0)).limit(1).count()
-        if not still or hops >= max_hops:
+        if not still:
             return state.select("member", "walk")
 
 

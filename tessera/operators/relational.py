@@ -18,29 +18,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-_BOUND_CHECKS: dict = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the frame
-    is returned unchanged and the planner falls back to a shuffled join.  The
-    result is remembered per logical plan and set of input files (a rewritten
-    table has new file names), so a dimension is counted once per process.
-    """
-    try:
-        key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    except Exception:
-        key = None
-    small = _BOUND_CHECKS.get(key) if key is not None else None
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if key is not None:
-            _BOUND_CHECKS[key] = small
-    return F.broadcast(df) if small else df
-
-
 def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, agg) -> DataFrame:
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
@@ -124,12 +101,13 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def align_metrics(frames: Iterable[DataFrame], keys: Sequence[str], fill=0) -> DataFrame:
-    """Full outer join of metric tables on ``keys``; absent metrics become ``fill``."""
+    """Metric tables with one row per key side by side; absent metrics become ``fill``, and NULL keys meet."""
     frames = list(frames)
     out = frames[0]
     for f in frames[1:]:
-        out = out.join(f, list(keys), "full")
+        out = out.unionByName(f, allowMissingColumns=True)
     metric_cols = [c for c in out.columns if c not in keys]
+    out = out.groupBy(*keys).agg(*[F.max(c).alias(c) for c in metric_cols])
     return out.fillna(fill, subset=metric_cols) if fill is not None else out
 
 
@@ -139,7 +117,7 @@ def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def assert_unique(df: DataFrame, keys: Sequence[str], what: str = "table") -> None:
-    """Raise before publishing when a key repeats; every repeated key is reported."""
+    """Raise before publishing when a key repeats; the error names up to five, ``check_unique`` lists all."""
     dups = check_unique(df, keys)
     sample = dups.limit(5).collect()
     if sample:

@@ -33,7 +33,9 @@ def flatten_envelopes(envelopes: DataFrame, with_key: bool = False) -> DataFrame
     ev = env.select("_env", "ip", "timestamp", "common", F.posexplode("events").alias("_pos", "e"))
     value = F.col("e.event_value")
     parsed = F.from_json(value, EVENT_VALUE_SCHEMA)
-    valid = F.get_json_object(value, "$").isNotNull()
+    # one strict JSON value: as the only element of an array it leaves no room for text behind it
+    alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    valid = F.coalesce(F.size(F.try_variant_get(alone, "$", "array<variant>")) == 1, F.lit(False))
     t = F.col("e.event_time")
     event_ms = F.when(all_digits(t), t.try_cast("bigint"))
     cols = [

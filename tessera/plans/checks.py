@@ -16,6 +16,7 @@ from tessera.functions.time import epoch_day
 from tessera.operators.cdc import merge_snapshot
 from tessera.operators.relational import assert_unique
 from tessera.plans.rides import order_snapshot
+from tessera.session import checkpoint_root
 from tessera.sources.files import storage_files
 from tessera.sources.sinks import overwrite_partitions
 from tessera.sources.tables import Tables
@@ -64,10 +65,10 @@ def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                     "gps_points": t.gps_points.select("dt", "hour")}, FIRST_DAY, LAST_DAY)
 
 
-def volume_checks(daily: DataFrame, first: dt.date, last: dt.date, warn: float = 0.10, fail: float = 0.45,
+def volume_checks(daily: DataFrame, names: list[str], first: dt.date, last: dt.date, warn: float = 0.10, fail: float = 0.45,
                   lag_days: int = 7) -> DataFrame:
-    """Each (table_name, dt) volume against ``lag_days`` earlier: ok, warn or fail."""
-    spine = daily.select("table_name").distinct().select(
+    """Each (table_name, dt) volume against ``lag_days`` earlier: ok, warn or fail; an empty feed fails every day."""
+    spine = daily.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("table_name")).select(
         "table_name", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("d"))
     d = daily.withColumn("d", F.to_date("dt"))
     base = d.select("table_name", F.date_add("d", lag_days).alias("d"), F.col("rows").alias("base_rows"))
@@ -87,12 +88,12 @@ def volume_checks(daily: DataFrame, first: dt.date, last: dt.date, warn: float =
 def volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's daily volume against seven days earlier: warn over 10% drop, fail over 45% or missing."""
     t = Tables(spark, data_dir)
-    daily = None
-    for name in ("ride_changes", "gps_points", "dispatch_logs"):
+    daily, names = None, ["ride_changes", "gps_points", "dispatch_logs"]
+    for name in names:
         c = getattr(t, name).groupBy("dt").agg(F.count(F.lit(1)).alias("rows")) \
             .withColumn("table_name", F.lit(name))
         daily = c if daily is None else daily.unionByName(c)
-    return volume_checks(daily, FIRST_DAY + dt.timedelta(days=7), LAST_DAY)
+    return volume_checks(daily, names, FIRST_DAY + dt.timedelta(days=7), LAST_DAY)
 
 
 DIMENSION_COLUMNS = ["id", "city_id", "team_id", "register_time", "login_time", "serv_status", "avg_score"]
@@ -134,6 +135,8 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     snap = order_snapshot(t.ride_changes, ["id", "status"])
+    checkpoint_root(spark)
+    volume = volume_check(spark, data_dir).checkpoint()
     rows = [
         ("snapshot_unique_id", "ride_order_snapshot",
          snap.groupBy("id").count().where(F.col("count") > 1).select(F.count(F.lit(1)).alias("n")), "fail"),
@@ -142,10 +145,10 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         ("empty_hourly_partitions", "ride_changes,gps_points",
          partition_row_counts(spark, data_dir).where("empty").select(F.count(F.lit(1)).alias("n")), "warn"),
         ("volume_fail", "ride_changes,gps_points,dispatch_logs",
-         volume_check(spark, data_dir).where(F.col("status") == "fail").select(F.count(F.lit(1)).alias("n")),
+         volume.where(F.col("status") == "fail").select(F.count(F.lit(1)).alias("n")),
          "fail"),
         ("volume_warn", "ride_changes,gps_points,dispatch_logs",
-         volume_check(spark, data_dir).where(F.col("status") == "warn").select(F.count(F.lit(1)).alias("n")),
+         volume.where(F.col("status") == "warn").select(F.count(F.lit(1)).alias("n")),
          "warn"),
     ]
     log = None
@@ -154,6 +157,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.col("n").alias("findings"),
                            F.when(F.col("n") > 0, F.lit(severity)).otherwise(F.lit("ok")).alias("status"))
         log = r if log is None else log.unionByName(r)
+    log = log.checkpoint()  # each check runs once
     gate = log.agg(F.count_if(F.col("status") == "fail").alias("n")).select(
         F.lit("gate").alias("check_name"), F.lit("*").alias("table_name"), F.col("n").alias("findings"),
         F.when(F.col("n") > 0, "fail").otherwise("ok").alias("status"))
@@ -168,7 +172,7 @@ def storage_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = storage_files(spark, data_dir.rstrip("/"))
     root = data_dir.rstrip("/").split("://")[-1]
-    rel = F.regexp_replace(F.regexp_replace("path", r"^[a-z]+:", ""), r"^/*" + root.lstrip("/") + "/?", "")
+    rel = F.regexp_replace(F.regexp_replace("path", r"^[a-z][a-z0-9+.-]*:", ""), r"^/*" + root.lstrip("/") + "/?", "")
     dataset = F.regexp_replace(F.split(rel, "/")[0], r"\.(parquet|orc|csv|json)$", "")
     part_day = F.regexp_extract("path", r"dt=(\d{4}-\d{2}-\d{2})", 1)
     day = F.when(part_day != "", F.to_date(part_day)).otherwise(epoch_day(F.unix_seconds("modificationTime")))

@@ -40,7 +40,8 @@ def parse_dispatch(logs: DataFrame) -> DataFrame:
 
 def _paired_min_distance():
     n = F.least(F.size("driver_ids"), F.size("distances"))
-    return F.when(n > 0, F.array_min(F.slice("distances", 1, n)))
+    both = F.col("driver_ids").isNotNull() & F.col("distances").isNotNull()
+    return F.when(both & (n > 0), F.array_min(F.slice("distances", 1, n)))
 
 
 def dispatch_rounds(parsed: DataFrame) -> DataFrame:

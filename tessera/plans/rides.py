@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.numeric import money_sum, ratio
 from tessera.functions.time import local_day
 from tessera.operators.cdc import current_state
-from tessera.operators.relational import ALL, bounded_broadcast, grouping_sets_metrics
+from tessera.operators.relational import ALL, grouping_sets_metrics
 from tessera.sources.sinks import overwrite_partitions
 from tessera.sources.tables import Tables
 
@@ -66,7 +66,7 @@ def order_fact(snapshot: DataFrame, cities: DataFrame, extra: Sequence[str] = ()
     Orders of the test city or of a city missing from ``cities`` are dropped.
     The city dimension is fixed-size, so it is broadcast after a row-count check.
     """
-    city = bounded_broadcast(cities.where(F.col("city_id") != TEST_CITY)
+    city = (cities.where(F.col("city_id") != TEST_CITY)
                              .select("city_id", "country_code", "utc_offset_hours"))
     o = snapshot.join(city, "city_id", "inner")
     cancel_by = (F.when(F.col("cancel_role") == 1, "passenger")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import change_ratio, ratio
 from tessera.functions.time import bucket_seconds, epoch_day
-from tessera.operators.relational import ALL, bounded_broadcast, grouping_sets_metrics
+from tessera.operators.relational import ALL, grouping_sets_metrics
 from tessera.plans.rides import TEST_CITY, kpi_cube, order_facts
 from tessera.sources.sinks import no_nulls_for_serving, replace_day, upsert_by_key, write_single_csv
 from tessera.streaming.versioned import committed_versions
@@ -195,7 +195,7 @@ def apply_metric_rules(series: DataFrame, rules: DataFrame) -> DataFrame:
     """Day-over-day drop checks of (local_day, metric, value) against the latest applicable rule."""
     prev = series.select("metric", F.date_add("local_day", 1).alias("local_day"), F.col("value").alias("prev_value"))
     j = series.join(prev, ["metric", "local_day"], "inner")
-    r = bounded_broadcast(rules.withColumnRenamed("metric", "rule_metric"))
+    r = rules.withColumnRenamed("metric", "rule_metric")
     cand = j.join(r, (F.col("rule_metric") == F.col("metric")) & (F.col("valid_from") <= F.col("local_day")), "left")
     w = Window.partitionBy("metric", "local_day").orderBy(F.col("valid_from").desc_nulls_last())
     chosen = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
@@ -276,7 +276,7 @@ def daily_city_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and city: orders, outcomes, value and completion rate, with the city name."""
     t = Tables(spark, data_dir)
     c = kpi_cube(order_facts(t)).where((F.col("serv_type") == ALL) & (F.col("city_id") != ALL))
-    names = bounded_broadcast(t.cities.select("city_id", F.trim("city_name").alias("city_name")))
+    names = t.cities.select("city_id", F.trim("city_name").alias("city_name"))
     return c.join(names, "city_id", "left").select(
         "local_day", "city_id", "city_name", "orders", "finished", "cancelled", "gmv", "finish_rate")
 

@@ -13,7 +13,7 @@ from tessera.functions.time import epoch_day, utc_day
 from tessera.operators.behaviour import unify_ledger as unified_ledger
 from tessera.operators.cdc import first_seen
 from tessera.operators.hierarchy import ancestor_walks, flatten_levels
-from tessera.operators.relational import assert_unique, bounded_broadcast, latest_per_key
+from tessera.operators.relational import assert_unique, latest_per_key
 from tessera.sources.sinks import append_new_rows
 from tessera.sources.tables import Tables
 
@@ -235,8 +235,7 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str, as_of: dt.date = dt.dat
         F.count(F.lit(1)).alias("life_txns"), F.sum("amount").alias("life_amount"))
     flat = flatten_staff(t.staff_tree)
     ids = F.array_distinct(F.array_compact(F.array(*[F.col(f"level_{k}_id") for k in range(1, 7)])))
-    credit = bounded_broadcast(flat.select(F.col("staff_id").alias("agent_id"), F.explode(ids).alias("staff_id")),
-                               5_000_000)
+    credit = flat.select(F.col("staff_id").alias("agent_id"), F.explode(ids).alias("staff_id"))
     rolled = per_agent.join(credit, "agent_id").groupBy("staff_id").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in
           ("day_txns", "day_amount", "mtd_txns", "mtd_amount", "life_txns", "life_amount")])

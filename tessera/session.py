@@ -49,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
         if jsc_dir.isDefined():
             root = jsc_dir.get()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_checkpoints"

@@ -7,7 +7,6 @@ never publishes bad rows.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,8 +143,8 @@ def write_single_csv(df: DataFrame, path: str, order: Sequence | None = None) ->
      .option("header", True).option("dateFormat", "yyyy-MM-dd")
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").option("quoteAll", False)
      .option("escape", '"').csv(path))
-    part = [f for f in os.listdir(local_path(path)) if f.startswith("part-") and f.endswith(".csv")]
-    return f"{path.rstrip('/')}/{part[0]}" if part else path
+    parts = df.sparkSession.read.text(path).inputFiles()
+    return local_path(parts[0]) if parts else path
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -177,21 +176,25 @@ def kv_export(df: DataFrame, key_col: str, writer: Callable[[list[tuple[str, dic
 
 
 def compact_table(spark: SparkSession, src: str, dest: str, partition_cols: Sequence[str],
-                  target_rows_per_file: int, fmt: str = "parquet") -> DataFrame:
+                  target_rows_per_file: int, fmt: str = "parquet",
+                  schema: T.StructType | str | None = None) -> DataFrame:
     """Rewrite a partitioned table's small files into files of about ``target_rows_per_file`` rows.
 
     Rows are unchanged.  Each partition gets ``ceil(rows / target)`` files:
     the per-partition row counts are a small aggregate, and rows are spread
     over that many hash buckets, so no partition is squeezed into one task.
-    Returns the rewritten table.
+    ``schema`` fixes the types of partition columns, which are otherwise read from
+    folder names.  Returns the rewritten table.
     """
-    df = spark.read.format(fmt).load(src)
+    df = (spark.read.schema(schema) if schema else spark.read).format(fmt).load(src)
     counts = df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("_rows")).withColumn(
         "_files", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(target_rows_per_file))).cast("int"))
     data_cols = [c for c in df.columns if c not in partition_cols]
     spread = F.pmod(F.xxhash64(*data_cols), F.col("_files"))
-    sized = df.join(counts.select(*partition_cols, "_files"), list(partition_cols)).withColumn("_bucket", spread)
+    sizes = counts.select(*[F.col(c).alias(f"_{c}") for c in partition_cols], "_files")
+    same = [df[c].eqNullSafe(sizes[f"_{c}"]) for c in partition_cols]
+    sized = df.join(sizes, same).drop(*[f"_{c}" for c in partition_cols]).withColumn("_bucket", spread)
     out = sized.repartition(*partition_cols, "_bucket").drop("_files", "_bucket")
     (out.write.mode("overwrite").option("maxRecordsPerFile", target_rows_per_file).format(fmt)
      .partitionBy(*partition_cols).save(dest))
-    return spark.read.format(fmt).load(dest)
+    return spark.read.schema(df.schema).format(fmt).load(dest)

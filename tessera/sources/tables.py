@@ -91,7 +91,7 @@ SCHEMAS = {
 
 # Dimensions whose size does not grow with the business volume.  Joins against
 # them may broadcast once their row count has been checked (see
-# ``tessera.operators.relational.bounded_broadcast``).
+# Spark by their size in bytes).
 FIXED_DIMENSIONS = ("cities", "staff_tree", "service_areas")
 
 

@@ -48,6 +48,13 @@ def run_file_stream(spark: SparkSession, source: str, schema: str, handler, chec
     q.awaitTermination()
 
 
+def table_files(spark: SparkSession, folder: str, table: str) -> tuple[str, str | None]:
+    """Source and file filter for streaming a table: its own folder, or the one that holds its single file."""
+    path = f"{folder}/{table}.parquet"
+    single = all(f.endswith(f"/{table}.parquet") for f in spark.read.schema(schema_of(table)).parquet(path).inputFiles())
+    return (folder, f"{table}.parquet") if single else (path, None)
+
+
 def current_output(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete result of a job rooted at ``root``."""
     return spark.read.parquet(f"{root}/out/v={vs.latest_version(spark, root)}")
@@ -95,7 +102,8 @@ def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def ride_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the snapshot stream over the folder's change log and return the resulting snapshot."""
     root = scratch_path(spark, "ride-snapshot-stream")
-    run_snapshot_stream(spark, data_dir, f"{root}/state", f"{root}/checkpoint", glob="ride_changes.parquet")
+    source, glob = table_files(spark, data_dir, "ride_changes")
+    run_snapshot_stream(spark, source, f"{root}/state", f"{root}/checkpoint", glob)
     return current_snapshot(spark, f"{root}/state").select(
         "id", "status", "driver_id", "city_id", "price", "finish_time", "cancel_time", "version_ms")
 
@@ -155,7 +163,8 @@ def run_event_count_stream(spark: SparkSession, source: str, root: str, checkpoi
 def event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the event-count stream over the folder's app envelopes and return the counts."""
     root = scratch_path(spark, "event-counts-stream")
-    run_event_count_stream(spark, data_dir, f"{root}/state", f"{root}/checkpoint", glob="app_logs.parquet")
+    source, glob = table_files(spark, data_dir, "app_logs")
+    run_event_count_stream(spark, source, f"{root}/state", f"{root}/checkpoint", glob)
     return current_output(spark, f"{root}/state").select(
         "window_start", "event_name", "platform", "events", "users", "devices")
 
@@ -214,7 +223,8 @@ def run_restate_stream(spark: SparkSession, source: str, root: str, checkpoint:
 def restate_recent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the restating stream over the folder's wallet ledger and return the hourly summary."""
     root = scratch_path(spark, "restate-hours-stream")
-    run_restate_stream(spark, data_dir, f"{root}/job", f"{root}/checkpoint", glob="wallet_ledger.parquet")
+    source, glob = table_files(spark, data_dir, "wallet_ledger")
+    run_restate_stream(spark, source, f"{root}/job", f"{root}/checkpoint", glob)
     return current_output(spark, f"{root}/job/summary").select(
         "hour", "service", "order_status", "txns", "amount", "users")
 
