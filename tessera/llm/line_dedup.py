@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import corpus_table, stored
 
 #: A line ends at a line break, after a sentence, or after twelve words, so that passages in long paragraphs have lines too.
-LINE = r"\s*(?:\S*[^\s.!?](?:[ \t]+|$)){0,11}(?:\S+\s*|$)"
+LINE = r"\s*(?:\S*(?<![.!?])[ \t]+){0,11}+\S*\s*"
 
 
 def lines(text: Column) -> Column:
@@ -35,10 +35,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     lose the same lines.  A removed_lines column of the input is replaced.
     """
     found = stored(windows(docs.where(F.col("doc_id").isNotNull())), "line-windows")
-    place = F.struct("doc_id", "at")
-    firsts = stored(found.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-windows")
-    later = found.join(firsts, ["h1", "h2"]).where(place > F.col("first"))
-    covered = later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("starts"))
+    firsts = stored(found.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-windows")
+    # in the document that has a window first, its first copy stays: it leads its hashes in order of place
+    own = F.when(F.col("doc_id") == F.col("first"), F.struct("h1", "h2"))
+    places = found.join(firsts, ["h1", "h2"]).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(own.alias("own"), "at"))).alias("places"))
+    later = F.filter("places", lambda x, i: x["own"].isNull() | ((i > 0) & F.get("places", i - 1)["own"].eqNullSafe(x["own"])))
+    covered = places.select("doc_id", F.array_sort(F.array_distinct(later["at"])).alias("starts")).where(F.size("starts") > 0)
     gone = F.aggregate(F.zip_with("starts", F.slice("starts", 2, F.size("starts")), lambda a, b: F.least(F.coalesce(b - a, F.lit(3)), F.lit(3))), F.lit(0), lambda n, x: n + x)
     return (docs.drop("removed_lines").join(covered.withColumn("removed_lines", gone), "doc_id", "left")
             .withColumn("text", F.when(F.col("starts").isNull(), F.col("text")).otherwise(kept_text(F.col("text"), F.col("starts"))))
