@@ -65,7 +65,7 @@ def collect_joined(df: DataFrame, keys: list[str], value: str, order: list[str],
     return df.groupBy(*keys).agg(F.array_join(F.array_distinct(values) if distinct else values, sep).alias(value))
 
 
-def decrypt_prefix(c, key: str, n: int = 6, mode: str = "ECB") -> Column:
+def decrypt_prefix(c, key: str | bytes, n: int = 6, mode: str = "ECB") -> Column:
     """Decrypt hex AES text with a caller-supplied key and keep the first ``n`` characters.
 
     Undecryptable text gives NULL instead of failing the job.

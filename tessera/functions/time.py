@@ -8,6 +8,8 @@ arithmetic on those numbers, so a job gives the same days whatever
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -92,3 +94,9 @@ def parse_loose_timestamp(text) -> Column:
         F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")),
         F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")),
     )
+
+
+def between_days(epoch, first: dt.date, last: dt.date, per_second: int = 1) -> Column:
+    """Whether an epoch column lies in the UTC days ``first`` to ``last``; a plain range, so scans can skip files by it."""
+    start, end = ((d - dt.date(1970, 1, 1)).days * 86400 * per_second for d in (first, last + dt.timedelta(days=1)))
+    return (_col(epoch) >= start) & (_col(epoch) < end)

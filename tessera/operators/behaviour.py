@@ -13,15 +13,16 @@ from tessera.functions.codes import split_list
 from tessera.functions.time import day_start_seconds, epoch_day
 
 
-def state_durations(log: DataFrame, entity: str, ts: str, state: str, on: str, off: str) -> DataFrame:
+def state_durations(log: DataFrame, entity: str, ts: str, state: str, on, off,
+                    ties: Sequence[str] = ()) -> DataFrame:
     """Seconds from each ``on`` record to the next ``off`` record of the same entity and day.
 
     A span still open at the end of the day closes at midnight (UTC).
     Records are first reduced to state changes per entity-day, so the window
-    holds one entity's records of one day.
+    holds one entity's records of one day.  ``ties`` orders records of the same time.
     """
     d = log.withColumn("_day", epoch_day(ts))
-    w = Window.partitionBy(entity, "_day").orderBy(ts)
+    w = Window.partitionBy(entity, "_day").orderBy(ts, *ties)
     before = F.lag(state).over(w)
     d = d.withColumn("_changed", before.isNull() | (before != F.col(state))).where("_changed").drop("_changed")
     marked = d.withColumn("_next_off", F.min(F.when(F.col(state) == off, F.col(ts))).over(

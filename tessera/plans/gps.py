@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.functions.geo import haversine_m, valid_point
 from tessera.functions.numeric import round_scaled
 from tessera.functions.text import plain_number, reversed_key
-from tessera.functions.time import epoch_ms_day, utc_hour_of_ms
+from tessera.functions.time import between_days, epoch_ms_day, utc_hour_of_ms
 from tessera.operators.geo import build_trajectory, geofence_join, valid_track_points
 from tessera.operators.sequence import neighbours
 from tessera.plans.rides import order_facts
@@ -81,9 +81,9 @@ def export_locations(spark: SparkSession, data_dir: str, writer) -> None:
 def frequent_places(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 3, 31), days: int = 16,
                     min_hits: int = 5, k: int = 3) -> DataFrame:
     """Top night-time and daytime places per device over 16 days, plus the last place seen."""
-    g = Tables(spark, data_dir).gps_points.where(valid_point("latitude", "longitude")).dropDuplicates()
+    g = Tables(spark, data_dir).gps_points
     start = as_of - dt.timedelta(days=days - 1)
-    g = g.withColumn("day", epoch_ms_day("times")).where(F.col("day").between(F.lit(start), F.lit(as_of)))
+    g = g.where(between_days("times", start, as_of, 1000) & valid_point("latitude", "longitude")).dropDuplicates()
     g = g.select("gps_id", "times", round_scaled("latitude", 4).alias("lat"), round_scaled("longitude", 4).alias("lng"),
                  utc_hour_of_ms("times").alias("h"))
     kind = F.when(F.col("h").isin(2, 3), "night").when(F.col("h").between(8, 20), "day")
@@ -103,8 +103,8 @@ def frequent_places(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date
 def lost_devices(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
     """Devices seen the day before ``day`` but not on it, with their last known position."""
     prev = day - dt.timedelta(days=1)
-    g = Tables(spark, data_dir).gps_points.where(valid_point("latitude", "longitude")) \
-        .withColumn("day", epoch_ms_day("times")).where(F.col("day").isin(F.lit(prev), F.lit(day)))
+    g = Tables(spark, data_dir).gps_points.where(between_days("times", prev, day, 1000) & valid_point("latitude", "longitude")) \
+        .withColumn("day", epoch_ms_day("times"))
     on_prev = F.col("day") == F.lit(prev)
     agg = g.groupBy("gps_id").agg(
         F.max(F.when(on_prev, F.struct("times", (-F.col("latitude")).alias("nl"), (-F.col("longitude")).alias("ng"),

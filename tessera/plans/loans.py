@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import minor_to_major
 from tessera.functions.time import utc_day
+from tessera.operators.relational import latest_per_key
 from tessera.sources.tables import Tables
 
 AS_OF = dt.date(2026, 3, 31)
 OVERDUE_THRESHOLDS = (0, 3, 5, 7, 15, 30)
+#: States of applications that passed pre-approval, that passed the review, and that were lent.
+PRE_APPROVED, REVIEWED, LENT = (11, 30, 32, 60, 81), (60, 81), 81
 
 
 def _plans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,22 +46,47 @@ def installment_status(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
     return instalment_status(_plans(spark, data_dir), as_of)
 
 
+def application_steps(applications: DataFrame) -> DataFrame:
+    """Applications per entry day and number of terms through pre-approval, review and lending.
+
+    A step that was taken up again lasts from its first start to its last end; lending
+    runs from the end of the review.  Steps without an end have no minutes.
+    """
+    a = latest_per_key(applications, ["application_id"], [F.col("create_time")])
+    def bound(kind: int, pick, field: str):
+        return pick(F.transform(F.filter("audits", lambda x: x["audit_type"] == kind), lambda x: x[field]))
+    def minutes(start, end):
+        return F.avg((F.unix_seconds(end) - F.unix_seconds(start)) / 60)
+    a = a.select("*", *(bound(kind, pick, field).alias(name) for name, kind, pick, field in (
+        ("pre_start", 1, F.array_min, "create_time"), ("pre_end", 1, F.array_max, "update_time"),
+        ("review_start", 2, F.array_min, "create_time"), ("review_end", 2, F.array_max, "update_time"))))
+    status = F.col("order_status")
+    return a.groupBy(utc_day("create_time").alias("entry_day"), "terms").agg(
+        F.count("*").alias("applied"), F.count_if(status.isin(*PRE_APPROVED)).alias("pre_approved"),
+        F.count_if(status.isin(*REVIEWED)).alias("reviewed"), F.count_if(status == LENT).alias("lent"),
+        minutes(F.col("pre_start"), F.col("pre_end")).alias("pre_approval_minutes"),
+        minutes(F.col("review_start"), F.col("review_end")).alias("review_minutes"),
+        minutes(F.col("review_end"), F.when(status == LENT, F.col("loan_time"))).alias("lending_minutes"))
+
+
+def approval_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan applications through pre-approval, review and lending, with minutes per step."""
+    return application_steps(Tables(spark, data_dir).loan_applications)
+
+
 def delinquency_vintage(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per loan day: matured loans and loans overdue beyond 0, 3, 5, 7, 15 and 30 days.
 
-    Counts are distinct loans per cell; each threshold is one filtered
-    distinct count in the same aggregation pass.
+    A loan counts once per cell however many of its instalments qualify, so instalments
+    are first reduced to one row per loan with the greatest age of an open one.
     """
     p = _plans(spark, data_dir).select(
         "order_id", "current_period", "current_repayment_status", utc_day("loan_time").alias("loan_day"),
-        F.datediff(F.lit(as_of), utc_day("repayment_time")).alias("age"))
-    matured = F.col("age") >= 0
-    is_open = F.col("current_repayment_status") != 3
-    first = F.col("current_period") == 1
-    aggs = [F.count_distinct(F.when(matured, F.col("order_id"))).alias("matured_loans")]
-    aggs += [F.count_distinct(F.when(matured & is_open & (F.col("age") > n), F.col("order_id"))).alias(f"overdue_{n}")
-             for n in OVERDUE_THRESHOLDS]
-    aggs += [F.count_distinct(F.when(matured & first, F.col("order_id"))).alias("first_matured")]
-    aggs += [F.count_distinct(F.when(matured & first & is_open & (F.col("age") > n), F.col("order_id")))
-             .alias(f"first_overdue_{n}") for n in OVERDUE_THRESHOLDS]
-    return p.groupBy("loan_day").agg(*aggs).where(F.col("matured_loans") > 0)
+        F.datediff(F.lit(as_of), utc_day("repayment_time")).alias("age")).where("age >= 0")
+    is_open, first = F.col("current_repayment_status") != 3, F.col("current_period") == 1
+    loans = p.where("order_id IS NOT NULL").groupBy("loan_day", "order_id").agg(
+        F.max(F.when(is_open, F.col("age"))).alias("open_age"), F.coalesce(F.bool_or(first), F.lit(False)).alias("first"),
+        F.max(F.when(is_open & first, F.col("age"))).alias("first_open_age"))
+    return loans.groupBy("loan_day").agg(
+        F.count("*").alias("matured_loans"), *(F.count_if(F.col("open_age") > n).alias(f"overdue_{n}") for n in OVERDUE_THRESHOLDS),
+        F.count_if("first").alias("first_matured"), *(F.count_if(F.col("first_open_age") > n).alias(f"first_overdue_{n}") for n in OVERDUE_THRESHOLDS))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import money_sum, ratio
-from tessera.functions.time import epoch_day
+from tessera.functions.time import between_days, epoch_day
 from tessera.operators.relational import latest_per_key
 from tessera.operators.sequence import trailing_streak
 from tessera.plans.rides import order_facts
@@ -63,12 +63,12 @@ def publish_payment_extract(spark: SparkSession, data_dir: str, path: str, day:
 def negative_balance_streak(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 3, 31),
                             days: int = 16) -> DataFrame:
     """Per driver: consecutive latest days that ended with a negative balance, over 16 days."""
+    start = as_of - dt.timedelta(days=days - 1)
     p = Tables(spark, data_dir).trip_payments.where(
-        (F.col("driver_id") != 0) & F.col("balance").isNotNull())
+        (F.col("driver_id") != 0) & F.col("balance").isNotNull() & between_days("modify_time", start, as_of))
     p = p.select("driver_id", epoch_day("modify_time").alias("day"), "modify_time", "balance")
     daily = latest_per_key(p, ["driver_id", "day"], [F.col("modify_time"), -F.col("balance")])
-    start = as_of - dt.timedelta(days=days - 1)
-    win = daily.where(F.col("day").between(F.lit(start), F.lit(as_of))).select("driver_id", "day", "balance")
+    win = daily.select("driver_id", "day", "balance")
     streak = trailing_streak(win, "driver_id", "day", F.col("balance") < 0)
     latest = win.groupBy("driver_id").agg(F.max(F.struct("day", "balance")).alias("_l"))
     return latest.join(streak, "driver_id").select(

@@ -89,9 +89,8 @@ SCHEMAS = {
     "service_areas": SERVICE_AREAS,
 }
 
-# Dimensions whose size does not grow with the business volume.  Joins against
-# them may broadcast once their row count has been checked (see
-# Spark by their size in bytes).
+# Dimensions whose size does not grow with the business volume; Spark
+# broadcasts them by their size in bytes.
 FIXED_DIMENSIONS = ("cities", "staff_tree", "service_areas")
 
 

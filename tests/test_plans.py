@@ -18,6 +18,13 @@ def test_scans_prune_columns_and_push_filters(spark, small_dir):
 
     plan = payments.payment_incremental_extract(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [Or(" in plan
+    from tessera.plans import gps
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    for job, column in ((gps.lost_devices, "times"), (gps.frequent_places, "times"), (payments.negative_balance_streak, "modify_time")):
+        pushed = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString().split("PushedFilters: ")[1].split("ReadSchema")[0]
+        assert f"GreaterThanOrEqual({column}," in pushed
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     from tessera.plans import rides
 
     snap = rides.ride_order_snapshot_keep_deletes(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
