@@ -28,19 +28,20 @@ BYTE_LETTERS = {b: 0x100 + k for k, b in enumerate([*range(33), *range(127, 161)
 
 
 class _Words(dict):
-    """Ids by word, filled on demand."""
+    """Ids by word, filled on demand: those that the tokenizer gives the word by itself."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
-        #: The merging step alone, where plain lower-case words need no other; set by the encoder.
+        #: The merging step alone, where lower-case words of Latin-1 letters need no other; set by the encoder.
         self.model = None
 
     def __missing__(self, word: str) -> bytes:
+        # beyond Latin-1, lower-casing may end a letter with an accent of its own, which joins the marks behind it
         stem = word.rstrip(MARKS)
-        if stem != word and stem[-1:].isalpha():
+        if stem != word and stem[-1:].isalpha() and stem[-1] < "\u0100":
             ids = self[stem] + self[word[len(stem):]]
-        elif self.model and word.isalpha() and len(word) < 64:
+        elif self.model and word.isalpha() and max(word) < "\u0100" and word == word.lower() and len(word) < 64:
             ids = array("I", [t.id for t in self.model.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
@@ -56,9 +57,10 @@ class Encoder:
 
     Where the tokenizer ignores case and white space and never joins words across
     spaces, each distinct word is encoded once and looked up afterwards, which gives
-    the same ids several times faster.  Texts that spell out one of the tokenizer's
-    added tokens, or that lower-casing could compose anew (those beyond Latin-1), are
-    not taken apart that far.
+    the same ids several times faster.  Texts within Latin-1 are lower-cased first, so
+    that fewer words differ; in others the tokenizer lower-cases each word, as that can
+    compose letters anew.  Texts that spell out one of the tokenizer's added tokens, be
+    it only in lower case, are not taken apart.
     """
 
     def __init__(self, definition: str):
@@ -75,13 +77,14 @@ class Encoder:
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if self.by_word and not any(a in text for a in self.added):
+        if self.by_word:
             try:
                 text.encode("latin-1")
-                text = text.lower()
+                plain = text.lower()
             except UnicodeEncodeError:
-                pass
-            return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+                plain = text
+            if not any(a in text or a in plain for a in self.added):
+                return b"".join(map(self.words.__getitem__, plain.replace("\n", " ").split(" ")))
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 

@@ -37,7 +37,8 @@ def docs(spark):
 
 def test_encoder_gives_the_tokenizers_own_ids():
     encode = Encoder(tokenizer_definition())
-    for t in ["It's 5 o'clock, (naïve) ªº 'tis x's.\"y\" __a__", "İ ΑΣ. J̌ a<|endoftext|>b\x1cc", "ÿ þ ß¿qué?¡ a²", "  \n", "É!!! don't***"]:
+    for t in ["It's 5 o'clock, (naïve) ªº 'tis x's.\"y\" __a__", "İ ΑΣ. J̌ a<|endoftext|>b\x1cc", "ÿ þ ß¿qué?¡ a²", "  \n", "É!!! don't***",
+              "Hello — World", "“Quoted” Ωμέγα, ПРИВЕТ! e\u0301 E\u0301 İ! \u0958?", "<|ENDOFTEXT|>x"]:
         assert np.frombuffer(encode(t), np.uint32).tolist() == encode.tokenizer.encode(t, add_special_tokens=False).ids
 
 
