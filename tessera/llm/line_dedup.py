@@ -2,25 +2,88 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import corpus_table, stored
 
-#: A line ends at a line break, after a sentence, or after twelve words, so that passages in long paragraphs have lines too.
-LINE = r"\s*(?:\S*(?<![.!?])[ \t]+){0,11}+\S*\s*"
+#: A word with the white space around it.
+WORD = r"\s*+\S++\s*+"
+#: So many words at least lie between the end of a line inside a sentence and the nearest other end.
+NEAR = 4
+#: Where a few words repeat for longer than two such stretches, no neighbour ranks lowest, and a line ends after each stretch.
+STRETCH = 12
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def words(text: Column) -> Column:
+    """The words of a text, which make up the text again when joined."""
+    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+
+
+def ranks(words_: Column) -> Column:
+    """A number for each word: 62 bits of its hash, less 2^62 at the end of a sentence, or 2^63 before a line break."""
+    def rank(word: Column) -> Column:
+        end = F.right(F.rtrim(word), F.lit(1))
+        less = F.when(word.contains("\n"), F.lit(-2**63)).when(end.isin(".", "!", "?"), F.lit(-2**62)).otherwise(F.lit(0).cast("long"))
+        return F.shiftrightunsigned(F.xxhash64(F.btrim(word, F.lit(" \t\r\n\f\v"))), 2).bitwiseOR(less)
+    return F.transform(words_, rank)
+
+
+def line_ends(ranks_: Column) -> Column:
+    """How many words of a text there are up to the end of each of its lines.
+
+    A line ends at a line break, and inside a paragraph after each word that ranks
+    lowest among its neighbours, or ends a sentence.  So the words around it alone decide
+    on an end, and all copies of a passage are cut alike wherever they stand.
+    """
+    def lowest(x: Column, width: int) -> Column:
+        return F.zip_with(x, F.slice(x, width + 1, F.size(x)), lambda a, b: F.least(a, b))
+
+    def ends(x: Column) -> Column:
+        r, low = x["ranks"], x["lowest"]
+        return F.array_compact(F.transform(r, lambda rank, i: F.when(
+            (rank < 0) | (i == F.size(r) - 1) | ((i >= NEAR) & (i < F.size(r) - NEAR) & (rank < F.get(low, i - NEAR)) & (rank <= F.get(low, i + 1))), i + 1)))
+
+    def shortened(first: Column, size: Column) -> Column:
+        end = first + size - 1
+        return F.when(size > 2 * STRETCH, F.concat(F.sequence(first + STRETCH - 1, end - NEAR - 1, F.lit(STRETCH)), F.array(end))).otherwise(F.array(end))
+
+    found = bound(ranks_, lambda r: bound(F.struct(r.alias("ranks"), lowest(lowest(r, 1), 2).alias("lowest")), ends))
+    return bound(found, lambda x: F.flatten(by_line(x, shortened)))
+
+
+def by_line(ends: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use(first, size)`` for each line: the place of its first word, from 1, and how many it has."""
+    before = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+    return F.transform(ends, lambda end, i: use(before(i) + 1, end - before(i)))
 
 
 def lines(text: Column) -> Column:
     """The lines of a text, which make up the text again when joined."""
-    return F.filter(F.regexp_extract_all(text, F.lit(LINE), F.lit(0)), lambda x: x != "")
+    return bound(words(text), lambda w: bound(line_ends(ranks(w)), lambda ends: by_line(ends, lambda first, size: F.array_join(F.slice(w, first, size), ""))))
+
+
+def line_hashes(text: Column) -> Column:
+    """A hash of the words of each line, whatever white space is between and behind them."""
+    def hashed(r: Column) -> Column:
+        # the last word's rank also tells what follows it
+        return bound(line_ends(r), lambda ends: by_line(ends, lambda first, size: F.xxhash64(F.slice(r, first, size - 1), F.shiftleft(F.get(r, first + size - 2), 2))))
+    return bound(ranks(words(text)), hashed)
 
 
 def windows(docs: DataFrame) -> DataFrame:
     """One row per three consecutive lines of a document: where they start, and two hashes of them."""
-    hashes = docs.select("doc_id", F.transform(lines(F.col("text")), lambda x: F.xxhash64(F.btrim(x, F.lit(" \t\r\n")))).alias("h"))
-    rest = lambda k: F.slice("h", k + 1, F.greatest(F.size("h") - 2, F.lit(0)))
-    three = hashes.where(F.size("h") >= 3).select("doc_id", F.posexplode(F.arrays_zip(rest(0).alias("a"), rest(1).alias("b"), rest(2).alias("c"))).alias("at", "w"))
+    def threes(h: Column) -> Column:
+        return F.transform(F.slice(h, 3, F.size(h)), lambda c, i: F.struct(F.get(h, i).alias("a"), F.get(h, i + 1).alias("b"), c.alias("c")))
+    # the outer kind, as Spark would compute the lines once more to leave out empty arrays before the other
+    three = docs.select("doc_id", F.posexplode_outer(bound(line_hashes(F.col("text")), threes)).alias("at", "w")).where("at IS NOT NULL")
     return three.select("doc_id", "at", F.xxhash64("w.a", "w.b", "w.c").alias("h1"), F.hash("w.c", "w.a", "w.b").alias("h2"))
 
 

@@ -102,6 +102,17 @@ def test_repeated_windows_lose_their_later_copies(spark):
     assert got == {1: (rows[1][1], 0), 2: ("Mine.\nYours.", 4), 3: (rows[2][1], 0), 4: (None, 0), 5: ("", 0), 6: ("a.\nb.\nc.\n", 3)}
 
 
+def test_passages_without_marks_go_wherever_they_stand(spark):
+    passage = text(3, 90).replace(".", "").replace("\n", " ")
+    again = " ".join(["ban"] * 7 + ["bel bor"] * 60)
+    rows = [(1, f"One two three {passage} four"), (2, f"Five six seven eight nine ten eleven twelve {passage} and more"), (3, again), (4, f"Other {again}")]
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].text == rows[0][1]
+    left = got[2].text.split()
+    assert left[:8] == rows[1][1].split()[:8] and left[-2:] == ["and", "more"] and len(left) < 50
+    assert len(got[4].text.split()) < 50
+
+
 def test_fingerprints_estimate_likeness(spark):
     a, b = text(1, 900), text(2, 900)
     rows = [(a, a), (a, a[:len(a) // 2] + b[len(b) // 2:]), (a, b), ("ban", "bel"), ("", None)]
