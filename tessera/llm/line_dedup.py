@@ -11,7 +11,7 @@ from tessera.llm.tables import corpus_table, stored
 
 #: A word with the white space around it.
 WORD = r"\s*+\S++\s*+"
-#: So many words at least lie between the end of a line inside a sentence and the nearest other end.
+#: So many words at least lie between the end of a line inside a paragraph and the nearest other end.
 NEAR = 4
 #: Where a few words repeat for longer than two such stretches, no neighbour ranks lowest, and a line ends after each stretch.
 STRETCH = 12
@@ -40,8 +40,9 @@ def line_ends(ranks_: Column) -> Column:
     """How many words of a text there are up to the end of each of its lines.
 
     A line ends at a line break, and inside a paragraph after each word that ranks
-    lowest among its neighbours, or ends a sentence.  So the words around it alone decide
-    on an end, and all copies of a passage are cut alike wherever they stand.
+    lowest among its neighbours, where ends of sentences come before other words.  So
+    the words around it alone decide on an end, and all copies of a passage are cut alike
+    wherever they stand; and initials or a spaced ellipsis are no lines of their own.
     """
     def lowest(x: Column, width: int) -> Column:
         return F.zip_with(x, F.slice(x, width + 1, F.size(x)), lambda a, b: F.least(a, b))
@@ -49,7 +50,7 @@ def line_ends(ranks_: Column) -> Column:
     def ends(x: Column) -> Column:
         r, low = x["ranks"], x["lowest"]
         return F.array_compact(F.transform(r, lambda rank, i: F.when(
-            (rank < 0) | (i == F.size(r) - 1) | ((i >= NEAR) & (i < F.size(r) - NEAR) & (rank < F.get(low, i - NEAR)) & (rank <= F.get(low, i + 1))), i + 1)))
+            (rank < -2**62) | (i == F.size(r) - 1) | ((i >= NEAR) & (i < F.size(r) - NEAR) & (rank < F.get(low, i - NEAR)) & (rank <= F.get(low, i + 1))), i + 1)))
 
     def shortened(first: Column, size: Column) -> Column:
         end = first + size - 1

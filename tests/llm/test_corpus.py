@@ -113,6 +113,12 @@ def test_passages_without_marks_go_wherever_they_stand(spark):
     assert len(got[4].text.split()) < 50
 
 
+def test_initials_and_spaced_dots_stay(spark):
+    rows = [(k, f"{a} it. J. R. R. T. Smith {b} . . . . {c} see. U. S. C. {a}") for k, (a, b, c) in enumerate([("ban", "bel", "bor"), ("cut", "cor", "can"), ("dish", "del", "dut")])]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.removed_lines) for r in got) == [(*r, 0) for r in rows]
+
+
 def test_fingerprints_estimate_likeness(spark):
     a, b = text(1, 900), text(2, 900)
     rows = [(a, a), (a, a[:len(a) // 2] + b[len(b) // 2:]), (a, b), ("ban", "bel"), ("", None)]
