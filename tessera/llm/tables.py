@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tessera.session import scratch_path
 
@@ -23,6 +25,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_blocks(df: DataFrame, most_bytes: int) -> Iterator[list[Row]]:
+    """The rows of ``df`` on the driver, in blocks whose ``text`` columns hold so many bytes in all, or of one larger row."""
+    block, size = [], 0
+    for row in df.toLocalIterator():
+        more = len((row["text"] or "").encode("utf-8", "replace"))
+        if block and size + more > most_bytes:
+            yield block
+            block, size = [], 0
+        block.append(row)
+        size += more
+    if block:
+        yield block
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps.
 
