@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.session import scratch_path
 
@@ -25,6 +26,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def packed(df: DataFrame, *used: str) -> DataFrame:
+    """``df`` with the columns ``used`` and one column ``rest`` for all others, so that names added later clash with none."""
+    others = [F.col(f"`{c}`") for c in df.columns if c not in used]
+    return df.select(*used, F.struct(*(others or [F.lit(True).alias("none")])).alias("rest"))
+
+
+def unpacked(df: DataFrame, columns: list[str], *added: str) -> DataFrame:
+    """The columns that a table had before ``packed``, in their order, and those ``added`` since in place of any of that name."""
+    apart = set(df.schema["rest"].dataType.names)
+    return df.select(*(F.col("rest")[c].alias(c) if c in apart else F.col(c) for c in columns if c not in added), *added)
+
+
 def row_blocks(df: DataFrame, most_bytes: int) -> Iterator[list[Row]]:
     """The rows of ``df`` on the driver, in blocks whose ``text`` columns hold so many bytes in all, or of one larger row."""
     block, size = [], 0
