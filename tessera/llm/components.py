@@ -11,21 +11,30 @@ from tessera.llm.tables import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (columns a, b); a component is named by its smallest node.
 
-    Every node points to the smallest node among its neighbours and itself, and all
-    links are then moved to those targets.  Each round at least halves the nodes that
-    still have links, so the number of rounds grows with the logarithm of the graph, and no node's
-    neighbours are ever gathered in one place.
+    In each round every node moves to the one that comes first among its neighbours and
+    itself, and its links move with it.  The order is drawn anew for each round, so on
+    average a fixed share of the nodes disappears whatever the shape of the graph, and the number
+    of rounds grows with the logarithm of its size.  No node's neighbours are ever gathered
+    in one place.  Links with a null end are left out.
     """
     links = stored(links.select("a", "b").where("a <> b").distinct(), "links")
-    labels = stored(links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("component", F.col("node")), "labels")
+    labels = stored(links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("root", F.col("node")), "labels")
+    drawn = 0
     while links.take(1):
-        both = links.union(links.select("b", "a"))
-        target = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("to"))
-        # a target may itself point on; two hops at once shorten chains
-        hop = stored(target, "targets")
-        target = stored(hop.join(hop.select(F.col("a").alias("to"), F.col("to").alias("further")), "to").select("a", "further"), "targets")
-        labels = stored(labels.join(target.withColumnRenamed("a", "component"), "component", "left")
-                        .select("node", F.coalesce("further", "component").alias("component")), "labels")
-        ends = links.join(target, "a").select(F.col("further").alias("x"), "b").join(target.withColumnRenamed("a", "b").withColumnRenamed("further", "y"), "b")
+        drawn += 1
+        rank = lambda node: F.xxhash64(node, F.lit(drawn))
+        hop = stored(_moves(links, rank), "moves")
+        # where a node moved to, another may have moved on from: two hops at once shorten chains
+        moves = stored(hop.join(hop.select(F.col("a").alias("to"), F.col("to").alias("further")), "to").select("a", "further"), "moves")
+        labels = stored(labels.join(moves.withColumnRenamed("a", "root"), "root", "left").select("node", F.coalesce("further", "root").alias("root")), "labels")
+        ends = links.join(moves, "a").select(F.col("further").alias("x"), "b").join(moves.withColumnRenamed("a", "b").withColumnRenamed("further", "y"), "b")
         links = stored(ends.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
-    return labels
+    names = labels.groupBy("root").agg(F.min("node").alias("component"))
+    return labels.join(names, "root").select("node", "component")
+
+
+def _moves(links: DataFrame, rank) -> DataFrame:
+    """(a, to): for each node the one of lowest rank among its neighbours and itself."""
+    both = links.union(links.select("b", "a"))
+    first = both.groupBy("a").agg(F.min_by("b", rank(F.col("b"))).alias("b"))
+    return first.select("a", F.when(rank(F.col("a")) < rank(F.col("b")), F.col("a")).otherwise(F.col("b")).alias("to"))

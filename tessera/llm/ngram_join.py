@@ -27,6 +27,8 @@ from tessera.llm.tables import corpus_table, free_shuffles, stored
 
 #: Shingles in more documents than this are indexed in pairs.
 FREQUENT = 64
+#: Lists of ids up to this length are sent to every executor.
+MOST_SENT_IDS = 4_000_000
 
 
 class _Hashes(dict):
@@ -63,7 +65,7 @@ def margin(n: int, percent: int) -> int:
     return most_missing(n, percent) // 3 + 1
 
 
-def keys_of(counts: np.ndarray, shared: np.ndarray, n: int, percent: int) -> np.ndarray:
+def keys_of(counts: np.ndarray, shared: np.ndarray, n: int, percent: int, frequent: int = FREQUENT) -> np.ndarray:
     """Index keys of a set of ``n`` shingles, from the hashes and document counts of those that other documents have too.
 
     Shingles that no other document has come first in the order and fill the prefix
@@ -75,7 +77,7 @@ def keys_of(counts: np.ndarray, shared: np.ndarray, n: int, percent: int) -> np.
     if left <= 0:
         return shared[:0]
     order = np.lexsort((shared, counts))
-    rare = int((counts <= FREQUENT).sum())
+    rare = int((counts <= frequent).sum())
     if rare >= left:
         return shared[order[:left]]
     differences = (100 - percent) * n // percent - (n - len(shared)) - rare
@@ -119,7 +121,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(alike("a_shingles", "b_shingles")).select("a", "b")
 
 
-def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, frequent: int = FREQUENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document; linked documents share the smallest doc_id.
 
     Two documents are linked when ``100 * common >= percent * union`` holds for their sets
@@ -127,7 +129,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     space.  ``docs`` needs ``doc_id`` and ``text``.  A text of fewer words is one shingle;
     null and empty texts have none and are linked with nothing.  Rows that repeat a doc_id
     give one row each and count as one document; rows without a doc_id are left out.
-    ``percent`` has to be over 50.
+    ``percent`` has to be over 50.  Shingles in more than ``frequent`` documents are indexed in
+    pairs; the limit changes the time, not the result.
     """
     spark = docs.sparkSession
 
@@ -151,7 +154,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                    .join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi").select("doc_id").distinct(), "open-documents")
     free_shuffles(spark)
 
-    texts = docs.select("doc_id", "text").join(open_, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # up to this size the list of ids goes to the texts, beyond it the texts are shuffled
+    few = F.broadcast(open_) if open_.count() <= MOST_SENT_IDS else open_
+    texts = docs.select("doc_id", "text").join(few, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = stored(_sets(texts, size, "n int, shingles array<long>, parities array<long>", lambda s: (len(s), s.view(np.int64), parities(s))), "shingle-sets")
     exploded = sets.select("doc_id", "n", F.explode("shingles").alias("shingle"))
     frequencies = stored(exploded.groupBy("shingle").count().where("count > 1"), "shingle-frequencies")
@@ -159,7 +164,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
     @F.pandas_udf("array<long>")
     def keys(n: pd.Series, counts: pd.Series, shared: pd.Series) -> pd.Series:
-        return pd.Series([keys_of(c, s, k, percent) for k, c, s in zip(n, counts, shared)])
+        return pd.Series([keys_of(c, s, k, percent, frequent) for k, c, s in zip(n, counts, shared)])
 
     ranked = exploded.join(frequencies, "shingle").groupBy("doc_id", "n").agg(F.collect_list(F.struct("count", "shingle")).alias("common"), F.sum("count").alias("weight"))
     index = ranked.select("doc_id", "n", "weight", F.explode(keys("n", "common.count", "common.shingle")).alias("key")).distinct()
