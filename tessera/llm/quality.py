@@ -115,25 +115,35 @@ def train(texts: list[bytes], good: np.ndarray, steps: int = 900, batch: int = 2
 def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 3000, most_chars: int = 20_000) -> QualityNetwork:
     """A network trained on at most ``most_rows`` labelled texts of at most ``most_chars`` characters.
 
-    ``labels`` has doc_id and quality (0 or 1).  The sample is the rows with the smallest
-    hashes of their doc_id, so it is the same on every run.  Rows without a label or text
-    are not used; without any rows, every text scores 0.5.
+    ``labels`` has doc_id and quality (0 or 1).  Labels are drawn by a hash of their doc_id, so the
+    sample is the same on every run, and only the texts of the labels drawn are fetched.  Rows without
+    a label or text are not used; without any rows, every text scores 0.5.  Of rows that
+    repeat a doc_id one is used.
     """
-    rows = (docs.select("doc_id", "text").where(F.char_length("text") <= most_chars)
-            .join(labels.select("doc_id", "quality").where("quality IS NOT NULL"), "doc_id"))
-    sample = rows.orderBy(F.xxhash64("doc_id"), "text", "quality").limit(most_rows).collect()
+    usable = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int"), F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)).alias("drawn"))
+    # a little more than needed, so that what the tasks send does not grow with their number
+    share = min(1.0, 1.5 * most_rows / max(1, usable.count()))
+    drawn = usable.where(F.col("drawn") <= share * (1 << 30)).groupBy("doc_id", "drawn").agg(F.min("quality").alias("quality")).orderBy("drawn", "doc_id").limit(most_rows).collect()
+    good = docs.sparkSession.createDataFrame([(r["doc_id"], r["quality"]) for r in drawn], usable.select("doc_id", "quality").schema)
+    rows = docs.select("doc_id", "text").where(F.char_length("text") <= most_chars).join(F.broadcast(good), "doc_id")
+    sample = rows.groupBy("doc_id").agg(F.min("text").alias("text"), F.first("quality").alias("quality")).orderBy("doc_id").collect()
     return train([r["text"].encode("utf-8", "replace") for r in sample], np.array([r["quality"] for r in sample], np.float32))
 
 
 def score_quality(docs: DataFrame, network: QualityNetwork) -> DataFrame:
-    """``docs`` with score, the probability that the text is good; a null text scores like an empty one."""
+    """``docs`` with score, the probability that the text is good; a null text scores like an empty one.  A score column is replaced."""
+    return docs.withColumn("score", quality_of(F.col("text"), network))
+
+
+def quality_of(text: Column, network: QualityNetwork) -> Column:
+    """The probability that a text is good."""
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in texts:
             yield pd.Series([network.score(bytes(t or b"")) for t in part], dtype=float)
 
-    return docs.withColumn("score", score(F.col("text").cast("binary")))
+    return score(text.cast("binary"))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
