@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tessera.llm.tables import corpus_table
+from tessera.llm.tables import corpus_table, row_blocks, stored
 
 #: Bytes as they count for words: letters in lower case, digits and everything beyond ASCII; the rest separates.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 #: Every suffix whose position is a multiple of this is sampled.
 SAMPLED = 8
-#: The test set is sent to every task, so it has to be of this many words at most.
-MOST_TEST_WORDS = 5_000_000
+#: The test set is sent to every task, in blocks of so many bytes.
+TEST_BYTES = 30_000_000
 
 
 class WaveletMatrix:
@@ -163,39 +163,49 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, cleaned:
     ``docs`` needs ``text``, ``benchmark`` ``item_id`` and ``text``.  With ``cleaned``,
     the spans are cut out of ``text``.  A null text has no words and stays null, a test
     item without words matches nothing, repeated rows are judged each by itself, and
-    columns of the names added here are replaced.
+    columns of the names added here are replaced.  A large test set is searched in blocks, one
+    pass over the documents each, and what they find is merged.
     """
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > 6 * MOST_TEST_WORDS:
-        raise ValueError(f"the test set has {size} bytes; send {6 * MOST_TEST_WORDS} at most and join the results of several calls")
-    tests = TestPhrases([tuple(r) for r in benchmark.select("item_id", "text").collect()], window)
     added = {"n_words": "long", "spans": "array<struct<start:int,end:int>>", "items": f"array<{benchmark.schema['item_id'].dataType.simpleString()}>"}
-    item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
-    docs = docs.drop(*added)
-    schema = docs.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in added.items())).schema
+    found = docs.drop(*added).selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in added.items()))
+    blocks, waiting = row_blocks(benchmark.select("item_id", "text"), TEST_BYTES), None
+    for block in blocks:
+        if waiting is not None:
+            found = stored(_searched(found, waiting, window, False), "leaks")
+        waiting = block
+    return _searched(found, waiting or [], window, cleaned)
+
+
+def _searched(docs: DataFrame, block: list, window: int, cleaned: bool) -> DataFrame:
+    """``docs`` with what test items of one block cover added to its spans and items."""
+    tests = TestPhrases([tuple(r) for r in block], window)
+    item_type = to_arrow_type(docs.schema["items"].dataType)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = tests.vocabulary.get
         for batch in batches:
             texts = batch.column("text")
             ids = [np.array([number(w, 0) for w in words(t.as_py())], np.int32) for t in texts]
-            spans, items = [[] for _ in ids], [[] for _ in ids]
+            spans = [[(s["start"], s["end"]) for s in x or []] for x in batch.column("spans").to_pylist()]
+            items = [x or [] for x in batch.column("items").to_pylist()]
             if ids and tests.owners:
                 doc, first, phrase = tests.matches(ids)
                 order = np.argsort(doc, kind="stable")
                 for part in np.split(order, np.flatnonzero(np.diff(doc[order])) + 1) if len(order) else []:
                     k = doc[part[0]]
-                    spans[k] = merged(first[part], first[part] + tests.lengths[phrase[part]])
-                    items[k] = sorted({i for p in set(phrase[part].tolist()) for i in tests.owners[p]}, key=str)
+                    starts, ends = first[part], first[part] + tests.lengths[phrase[part]]
+                    known = np.array(spans[k], np.int64).reshape(-1, 2)
+                    spans[k] = merged(np.concatenate([starts, known[:, 0]]), np.concatenate([ends, known[:, 1]]))
+                    items[k] = sorted({i for p in set(phrase[part].tolist()) for i in tests.owners[p]} | set(items[k]), key=str)
             columns = dict(zip(batch.schema.names, batch.columns))
             if cleaned:
                 columns["text"] = pa.array([without(t.as_py(), s) if s else t.as_py() for t, s in zip(texts, spans)], texts.type)
             columns["n_words"] = pa.array([len(x) for x in ids], pa.int64())
             columns["spans"] = pa.array([[{"start": a, "end": b} for a, b in s] for s in spans], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
-            columns["items"] = pa.array(items, pa.list_(item_type))
+            columns["items"] = pa.array(items, item_type)
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    return docs.mapInArrow(judge, schema)
+    return docs.mapInArrow(judge, docs.schema)
 
 
 def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
