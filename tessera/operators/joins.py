@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -52,3 +53,27 @@ def join_snapshot(fact: DataFrame, dim: DataFrame, keys: Sequence[str], fact_day
     f = fact.withColumn("_snap_day", day)
     d = dim.withColumnRenamed(dim_day, "_snap_day")
     return f.join(d, [*keys, "_snap_day"], "left").drop("_snap_day")
+
+
+def valid_ranges(versions: DataFrame, keys: Sequence[str], time: str, day: Column) -> DataFrame:
+    """The version that holds for each stretch of days: ``versions`` with valid_from and valid_until (exclusive).
+
+    On a day with several versions the latest holds, and a day without one uses the day before.
+    Days before all versions use the earliest.  valid_from is null for the first stretch,
+    valid_until for the last.
+    """
+    order = Window.partitionBy(*keys).orderBy(time)
+    v = versions.withColumn("_day", day)
+    v = v.withColumn("_next", F.lead("_day").over(order)).withColumn("_first", F.row_number().over(order) == 1)
+    before = F.when(F.col("_first"), F.struct(F.lit(None).cast("date").alias("valid_from"), F.col("_day").alias("valid_until")))
+    own = F.when(F.col("_next").isNull() | (F.col("_next") > F.col("_day")), F.struct(F.col("_day").alias("valid_from"), F.col("_next").alias("valid_until")))
+    return v.withColumn("_range", F.explode(F.array_compact(F.array(before, own)))).select(*versions.columns, "_range.*")
+
+
+def join_valid(fact: DataFrame, ranges: DataFrame, keys: Sequence[str], day: Column) -> DataFrame:
+    """All rows of ``fact`` with the columns of the version that holds on their day; null without a version or a day."""
+    f = fact.withColumn("_on", day)
+    r = ranges.select(*(F.col(c).alias(f"_{c}") if c in keys else F.col(c) for c in ranges.columns))
+    same = [F.col(k) == F.col(f"_{k}") for k in keys]
+    holds = (F.col("valid_from").isNull() | (F.col("_on") >= F.col("valid_from"))) & (F.col("valid_until").isNull() | (F.col("_on") < F.col("valid_until")))
+    return f.join(r, reduce(Column.__and__, [*same, holds]), "left").drop("_on", "valid_from", "valid_until", *(f"_{k}" for k in keys))

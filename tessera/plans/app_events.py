@@ -59,6 +59,39 @@ def flatten_envelopes(envelopes: DataFrame, with_key: bool = False) -> DataFrame
     return ev.select(*cols)
 
 
+#: Where each version of the envelopes keeps what: the schema of its JSON text, its list of events, and its name for each column.
+ENVELOPE_VERSIONS = {
+    "v0": ("common STRUCT<user_id: STRING, platform: STRING, app_version: STRING, device_id: STRING, channel: STRING>, "
+           "events ARRAY<STRUCT<event_time: STRING, event_name: STRING, page: STRING, source: STRING, event_value: STRING>>",
+           "events", {c: f"common.{c}" for c in ("user_id", "platform", "app_version", "device_id", "channel")}
+           | {c: f"event.{c}" for c in ("event_time", "event_name", "page", "source", "event_value")}),
+    "v1": ("uid STRING, p STRING, av STRING, did STRING, ch STRING, es ARRAY<STRUCT<et: STRING, en: STRING, ev: STRING>>",
+           "es", {"user_id": "uid", "platform": "p", "app_version": "av", "device_id": "did", "channel": "ch",
+                  "event_time": "event.et", "event_name": "event.en", "event_value": "event.ev"}),
+}
+ENVELOPE_COLUMNS = ["ip", "upload_ms", "user_id", "platform", "app_version", "device_id", "channel",
+                    "event_time", "event_name", "page", "source", "event_value"]
+
+
+def read_envelopes(current: DataFrame, older: dict[str, DataFrame]) -> DataFrame:
+    """One row per event from envelopes of several versions, with values as they were sent.
+
+    ``current`` has columns, ``older`` maps a version to its envelopes as JSON text in the column ``value``.
+    Columns that a version lacks are null.  Repeated envelopes and events stay; envelopes without
+    events, and texts that are no JSON, give no rows.
+    """
+    def rows(df: DataFrame, version: str, events: str, names: dict[str, str]) -> DataFrame:
+        one = df.withColumn("event", F.explode(events))
+        return one.select(F.lit(version).alias("version"), *(
+            (F.col(names[c]) if c in names else F.lit(None)).cast("bigint" if c == "upload_ms" else "string").alias(c) for c in ENVELOPE_COLUMNS))
+
+    out = rows(current, "current", "events", ENVELOPE_VERSIONS["v0"][2] | {"ip": "ip", "upload_ms": "timestamp"})
+    for version, texts in older.items():
+        schema, events, names = ENVELOPE_VERSIONS[version]
+        out = out.unionByName(rows(texts.select(F.from_json("value", schema).alias("j")).select("j.*"), version, events, names))
+    return out
+
+
 def client_event_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened passenger app events with parsed fields and malformed payloads flagged."""
     return flatten_envelopes(Tables(spark, data_dir).app_logs)

@@ -9,6 +9,7 @@ one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -171,21 +172,47 @@ def cohort_retention_weekly(spark: SparkSession, data_dir: str, max_offset: int
 def cohort_active_retention_daily(spark: SparkSession, data_dir: str, max_offset: int = 30) -> DataFrame:
     """Of the passengers active on a day, how many are active again on each of the next 30 days.
 
-    Each active (passenger, day) is expanded to the base days it can be a
-    return of, then equi-joined on (passenger, base day): at most
-    ``max_offset`` candidates per row, and hot passengers spread over days.
+    Orders are first counted per passenger and day; each day then looks ahead in its
+    passenger's own days, so only returns that exist become rows.
     """
     f = order_facts(Tables(spark, data_dir)).where(F.col("user_id").isNotNull())
-    ud = f.groupBy("user_id", "local_day").agg(F.count(F.lit(1)).alias("n"))
-    base = ud.select("user_id", F.col("local_day").alias("base_day"))
-    later = ud.select("user_id", "n", F.explode(F.sequence(F.lit(1), F.lit(max_offset))).alias("day_offset"),
-                      "local_day").withColumn("base_day", F.date_sub("local_day", F.col("day_offset")))
-    hits = later.join(base, ["user_id", "base_day"], "inner")
-    cells = hits.groupBy("base_day", "day_offset").agg(
-        F.count(F.lit(1)).alias("retained_users"), F.sum("n").alias("orders"))
-    sizes = base.groupBy("base_day").agg(F.count(F.lit(1)).alias("base_users"))
-    return cells.join(sizes, "base_day").select(
-        "base_day", F.col("day_offset").cast("int"), "base_users", "retained_users", "orders")
+    ud = f.groupBy("user_id", F.unix_date("local_day").alias("period")).agg(F.count(F.lit(1)).alias("n"))
+    hits = returns(ud, "user_id", "period", ["n"], 1, max_offset)
+    cells = hits.groupBy("period", "offset").agg(F.count(F.lit(1)).alias("retained_users"), F.sum("n").alias("orders"))
+    sizes = ud.groupBy("period").agg(F.count(F.lit(1)).alias("base_users"))
+    return cells.join(sizes, "period").select(
+        F.date_from_unix_date("period").alias("base_day"), F.col("offset").alias("day_offset"), "base_users", "retained_users", "orders")
+
+
+def returns(active: DataFrame, who: str, period: str, values: Sequence[str], first: int, last: int) -> DataFrame:
+    """For each active period of someone, their active periods ``first`` to ``last`` later, with ``offset`` and ``values``.
+
+    ``active`` has one row per ``who`` and ``period``, a whole number; all other columns stay those of the earlier period.
+    """
+    ahead = Window.partitionBy(who).orderBy(period).rangeBetween(first, last)
+    later = F.collect_list(F.struct(F.col(period).alias("_period"), *values)).over(ahead)
+    rows = active.withColumn("_later", later).drop(*values).withColumn("_later", F.explode("_later"))
+    return rows.select(*(c for c in active.columns if c not in values), (F.col("_later._period") - F.col(period)).cast("int").alias("offset"), *(F.col(f"_later.{v}") for v in values))
+
+
+def cohort_retention_monthly(spark: SparkSession, data_dir: str, max_offset: int = 6) -> DataFrame:
+    """Monthly cohorts of new and of active customers: who trades again in the following months, how often and for how much.
+
+    A finished order (status F) counts as a trip.  ``new`` customers belong to the month of their first one,
+    ``active`` ones to every month with one.
+    """
+    o = Tables(spark, data_dir).orders.where("o_orderstatus = 'F' AND o_custkey IS NOT NULL AND o_orderdate IS NOT NULL")
+    month = (F.year("o_orderdate") * 12 + F.month("o_orderdate") - 1).alias("month")
+    um = o.groupBy(F.col("o_custkey").alias("user_id"), month).agg(F.count(F.lit(1)).alias("trips"), F.coalesce(F.sum(F.col("o_totalprice").cast("double")), F.lit(0.0)).alias("gmv"))
+    um = um.withColumn("is_new", F.col("month") == F.min("month").over(Window.partitionBy("user_id")))
+    hits = returns(um, "user_id", "month", ["trips", "gmv"], 0, max_offset)
+    # both kinds from one pass: new customers' months are a part of the active ones'
+    cells = hits.groupBy("month", "offset", "is_new").agg(F.count(F.lit(1)).alias("users"), F.sum("trips").alias("trips"), F.sum("gmv").alias("gmv"))
+    by_basis = cells.withColumn("basis", F.explode(F.when(F.col("is_new"), F.array(F.lit("new"), F.lit("active"))).otherwise(F.array(F.lit("active")))))
+    out = by_basis.groupBy("basis", "month", "offset").agg(F.sum("users").alias("retained_users"), F.sum("trips").alias("trips"), F.sum("gmv").alias("gmv"))
+    size = F.max(F.when(F.col("offset") == 0, F.col("retained_users"))).over(Window.partitionBy("basis", "month"))
+    return out.select("basis", F.make_date(F.floor(F.col("month") / 12).cast("int"), (F.col("month") % 12 + 1).cast("int"), F.lit(1)).alias("cohort_month"),
+                      F.col("offset").alias("month_offset"), size.alias("cohort_users"), "retained_users", "trips", "gmv")
 
 
 # ---------------------------------------------------------------- drivers

@@ -261,3 +261,16 @@ SELECT day, city_id, online_drivers, online_hours, busy_hours,
        trips, trips / online_drivers trips_per_driver
 FROM a WHERE online_drivers > 0
 """
+
+COHORT_RETENTION_MONTHLY_SQL = """
+WITH um AS (
+  SELECT o_custkey AS u, date_trunc('month', o_orderdate)::DATE AS m, count(*) AS n, coalesce(sum(o_totalprice::DOUBLE), 0) AS v
+  FROM orders WHERE o_orderstatus = 'F' AND o_custkey IS NOT NULL AND o_orderdate IS NOT NULL GROUP BY ALL),
+cohorts AS (SELECT 'active' AS basis, u, m FROM um UNION ALL SELECT 'new', u, min(m) FROM um GROUP BY u),
+sizes AS (SELECT basis, m, count(*) AS cohort_users FROM cohorts GROUP BY ALL)
+SELECT c.basis, c.m AS cohort_month, date_diff('month', c.m, um.m) AS month_offset, any_value(s.cohort_users) AS cohort_users,
+       count(*) AS retained_users, sum(um.n) AS trips, sum(um.v) AS gmv
+FROM cohorts c JOIN um ON um.u = c.u AND date_diff('month', c.m, um.m) BETWEEN 0 AND 6
+JOIN sizes s ON s.basis = c.basis AND s.m = c.m
+GROUP BY ALL
+"""

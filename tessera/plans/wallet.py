@@ -13,6 +13,7 @@ from tessera.functions.time import epoch_day, utc_day
 from tessera.operators.behaviour import unify_ledger as unified_ledger
 from tessera.operators.cdc import first_seen
 from tessera.operators.hierarchy import ancestor_walks, flatten_levels
+from tessera.operators.joins import join_valid, valid_ranges
 from tessera.operators.relational import assert_unique, latest_per_key
 from tessera.sources.sinks import append_new_rows
 from tessera.sources.tables import Tables
@@ -51,6 +52,15 @@ def wallet_transaction_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return _state(spark, data_dir)
 
 
+def wallet_transaction_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wallet transaction with the role that its originator had on the day, and since when."""
+    users = Tables(spark, data_dir).wallet_users
+    versions = users.select(F.col("user_id").cast("string").alias("originator_id"), F.col("role").alias("originator_role"), F.col("update_time").alias("role_since")).distinct()
+    ranges = valid_ranges(versions, ["originator_id"], "role_since", utc_day("role_since"))
+    state = _state(spark, data_dir).select("order_no", "originator_id", "order_status", "amount", "create_time")
+    return join_valid(state, ranges, ["originator_id"], utc_day("create_time"))
+
+
 def publish_transaction_state(spark: SparkSession, data_dir: str, path: str) -> None:
     """Write the state table after checking that order_no is unique."""
     s = _state(spark, data_dir)

@@ -210,3 +210,17 @@ SELECT loan_day,
   count(DISTINCT order_id) FILTER (WHERE age >= 0 AND current_period = 1 AND open AND age > 30) first_overdue_30
 FROM p GROUP BY loan_day HAVING count(DISTINCT order_id) FILTER (WHERE age >= 0) > 0
 """
+
+WALLET_TRANSACTION_ROLES_SQL = f"""
+WITH state AS ({WALLET_TRANSACTION_STATE_SQL}),
+versions AS (SELECT DISTINCT user_id::VARCHAR AS who, role, update_time FROM wallet_users),
+choices AS (
+  SELECT s.order_no, v.role, v.update_time, v.update_time::DATE <= s.create_time::DATE AS by_then
+  FROM state s JOIN versions v ON v.who = s.originator_id),
+valid AS (
+  SELECT order_no, role, update_time FROM choices
+  QUALIFY row_number() OVER (PARTITION BY order_no ORDER BY by_then DESC,
+    CASE WHEN by_then THEN -epoch_us(update_time) ELSE epoch_us(update_time) END) = 1)
+SELECT s.order_no, s.originator_id, s.order_status, s.amount, s.create_time, v.role AS originator_role, v.update_time AS role_since
+FROM state s LEFT JOIN valid v USING (order_no)
+"""

@@ -52,6 +52,32 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = CTRL_
             .option("quote", "\u0000").option("mode", "PERMISSIVE").csv(path))
 
 
+#: Marks NULL in a dump: a carriage return, which no dumped text holds.
+DUMP_NULL = "\r"
+
+
+def write_dump(df: DataFrame, path: str) -> None:
+    """A table as text, one line a row, with fields parted by Ctrl-A.
+
+    Line feeds, carriage returns and Ctrl-A in texts become spaces, so no value can break a line or
+    shift the fields behind it, and nothing has to be quoted or escaped.
+    """
+    fields = [F.coalesce(F.translate(F.col(f"`{c}`").cast("string"), "\x01\n\r", "   "), F.lit(DUMP_NULL)) for c in df.columns]
+    df.select(F.concat_ws(CTRL_A, *fields).alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
+
+
+def read_dump(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A dump of ``write_dump`` as typed columns; ``schema`` names all fields in their order.
+
+    Empty texts and texts that look like a mark of NULL come back as they were.  A value that is
+    not of its type raises an error, and so does a line with another number of fields.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.split("value", CTRL_A, -1).alias("f"))
+    fields = spark.createDataFrame([], schema).schema.fields
+    whole = F.when(F.size("f") == len(fields), F.col("f")).otherwise(F.raise_error(F.lit(f"a line of {path} does not have {len(fields)} fields")))
+    return lines.select(whole.alias("f")).select(*(F.nullif(F.col("f")[k], F.lit(DUMP_NULL)).cast(x.dataType).alias(x.name) for k, x in enumerate(fields)))
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: str, corrupt_col: str = "_corrupt_record") -> DataFrame:
     """JSON lines with a declared nested schema; malformed lines are kept in ``corrupt_col``.
 
@@ -63,10 +89,14 @@ def read_json_lines(spark: SparkSession, path: str, schema: str, corrupt_col: st
             .option("columnNameOfCorruptRecord", corrupt_col).json(path))
 
 
-def read_csv_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Quoted CSV with a header row (such as an install-attribution report)."""
+def read_csv_report(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
+    """Quoted CSV with a header row (such as an install-attribution report).
+
+    Large files are split over tasks.  If quoted values may hold line breaks, set ``multi_line``; each
+    file is then read by one task.
+    """
     return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).csv(path))
+            .option("multiLine", multi_line).csv(path))
 
 
 def write_columnar(df: DataFrame, path: str, fmt: str = "parquet", partition_cols=(), compression: str = "snappy",

@@ -17,7 +17,7 @@ from tessera.operators.relational import assert_unique, latest_per_key
 from tessera.session import local_path, scratch_path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -34,8 +34,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     partition values (dicts) that must be replaced even when ``df`` has no row
     for them: those partitions are emptied, so a rerun that yields no rows does
     not leave stale data behind.  ``files_per_partition`` bounds the number of
-    files each partition gets.
+    files each partition gets.  Where rows are looked at more than once, ``df`` is
+    computed once and kept in the working folder.
     """
+    if unique_keys or expected:
+        staged = scratch_path(df.sparkSession, "publish")
+        df.write.format(fmt).save(staged)
+        df = df.sparkSession.read.schema(df.schema).format(fmt).load(staged)
     if unique_keys:
         assert_unique(df, unique_keys, what=path)
     out = df
@@ -74,7 +79,7 @@ def append_new_rows(df: DataFrame, path: str, keys: Sequence[str], partition_col
     ever gains new keys and existing rows never change.
     """
     spark = df.sparkSession
-    if _exists(spark, path):
+    if path_exists(spark, path):
         stored = spark.read.format(fmt).load(path).select(*keys)
         new = df.join(stored, list(keys), "left_anti")
     else:
@@ -176,25 +181,37 @@ def kv_export(df: DataFrame, key_col: str, writer: Callable[[list[tuple[str, dic
 
 
 def compact_table(spark: SparkSession, src: str, dest: str, partition_cols: Sequence[str],
-                  target_rows_per_file: int, fmt: str = "parquet",
+                  target_bytes: int, fmt: str = "parquet",
                   schema: T.StructType | str | None = None) -> DataFrame:
-    """Rewrite a partitioned table's small files into files of about ``target_rows_per_file`` rows.
+    """A partitioned table with its small files merged into files of about ``target_bytes``.
 
-    Rows are unchanged.  Each partition gets ``ceil(rows / target)`` files:
-    the per-partition row counts are a small aggregate, and rows are spread
-    over that many hash buckets, so no partition is squeezed into one task.
-    ``schema`` fixes the types of partition columns, which are otherwise read from
-    folder names.  Returns the rewritten table.
+    The plan comes from file sizes alone: files of at least half the target stay where they are, and
+    so does a small file without another one in its partition.  Only the others are read, and each
+    is dealt as a whole to one of the merged files.  Rows are unchanged.  ``schema`` fixes the types of
+    partition columns, which are otherwise read from folder names.  Returns the table as it is
+    now: the files left in ``src`` and the merged ones in ``dest``.
     """
-    df = (spark.read.schema(schema) if schema else spark.read).format(fmt).load(src)
-    counts = df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("_rows")).withColumn(
-        "_files", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(target_rows_per_file))).cast("int"))
-    data_cols = [c for c in df.columns if c not in partition_cols]
-    spread = F.pmod(F.xxhash64(*data_cols), F.col("_files"))
-    sizes = counts.select(*[F.col(c).alias(f"_{c}") for c in partition_cols], "_files")
-    same = [df[c].eqNullSafe(sizes[f"_{c}"]) for c in partition_cols]
-    sized = df.join(sizes, same).drop(*[f"_{c}" for c in partition_cols]).withColumn("_bucket", spread)
-    out = sized.repartition(*partition_cols, "_bucket").drop("_files", "_bucket")
-    (out.write.mode("overwrite").option("maxRecordsPerFile", target_rows_per_file).format(fmt)
-     .partitionBy(*partition_cols).save(dest))
-    return spark.read.schema(df.schema).format(fmt).load(dest)
+    reader = lambda root: (spark.read.schema(schema) if schema else spark.read).format(fmt).option("basePath", root)
+    table = reader(src).load(src)
+    file = F.col("_metadata.file_path").alias("file")
+    # as many rows as there are files, which Spark lists on the driver as well
+    files = table.select(file, F.col("_metadata.file_size").alias("bytes"), *partition_cols).distinct().orderBy(*partition_cols, "file").collect()
+    groups: dict[tuple, list[list]] = {}
+    for f in files:
+        if 2 * f["bytes"] < target_bytes:
+            own = groups.setdefault(tuple(f[c] for c in partition_cols), [])
+            if not own or own[-1][0] + f["bytes"] > target_bytes:
+                own.append([0])
+            own[-1][0] += f["bytes"]
+            own[-1].append(f["file"])
+    merged = [g[1:] for own in groups.values() for g in own if len(g) > 2]
+    if not merged:
+        return table
+    plan = spark.createDataFrame([(f, k) for k, g in enumerate(merged) for f in g], "file string, _group int")
+    small = reader(src).load([f for g in merged for f in g]).select("*", file).join(plan, "file")
+    (small.repartitionByRange(len(merged), "_group").select(*table.columns)
+     .write.mode("overwrite").format(fmt).partitionBy(*partition_cols).save(dest))
+    result = reader(dest).schema(table.schema).load(dest)
+    gone = {f for g in merged for f in g}
+    left = [f["file"] for f in files if f["file"] not in gone]
+    return result.unionByName(reader(src).schema(table.schema).load(left)) if left else result

@@ -7,7 +7,7 @@ from tessera.session import build_session
 
 TABLES = [
     "ride_changes", "trip_payments", "driver_profiles", "online_ranges", "gps_points", "dispatch_logs",
-    "app_logs", "wallet_ledger", "loan_instalments", "cities", "staff_tree", "service_areas",
+    "app_logs", "wallet_ledger", "wallet_users", "loan_instalments", "cities", "staff_tree", "service_areas", "orders",
 ]
 
 
