@@ -7,7 +7,8 @@ micro-batch with ``foreachBatch`` against the idempotent storage of
 1. the batch's distinct records are stored under its batch id;
 2. the groups the batch touches (order ids, windows, hours) are recomputed
    exactly from every stored record of those groups;
-3. a new output version replaces exactly those groups.
+3. a new output version replaces exactly those groups, and only the parts of the
+   result that hold them (days, or shares of the keys by hash) are read and written.
 
 Because a group is always recomputed from all of its records, late or
 out-of-order records are never dropped, an older change arriving after a
@@ -17,10 +18,10 @@ the same version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.time import epoch_day, hour_of_ts
+from tessera.functions.time import epoch_day, hour_of_ts, utc_day
 from tessera.operators.cdc import change_order, is_delete
 from tessera.operators.relational import latest_per_key
 from tessera.plans.app_events import flatten_envelopes
@@ -55,9 +56,17 @@ def table_files(spark: SparkSession, folder: str, table: str) -> tuple[str, str
     return (folder, f"{table}.parquet") if single else (path, None)
 
 
-def current_output(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete result of a job rooted at ``root``."""
-    return spark.read.parquet(f"{root}/out/v={vs.latest_version(spark, root)}")
+#: Shares into which stored state is dealt by a hash of its key.
+SHARES = 64
+
+
+def share_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(SHARES)).cast("string")
+
+
+def values_of(df: DataFrame, part: Column) -> list[str]:
+    """The parts that the rows of a batch touch: a short list, bounded by the shares or by the batch's days."""
+    return [r[0] for r in df.select(part.cast("string")).distinct().collect()]
 
 
 # ---------------------------------------------------------------- order snapshot
@@ -70,19 +79,17 @@ def snapshot_batch(root: str):
 
     The stored state is the newest change per order *including* delete
     records (tombstones), so an older change arriving after a delete cannot
-    revive the order and a newer re-insert can.  Each batch merges only the
-    previous state of the orders it touches with its own records; the change
-    history is never rescanned.
+    revive the order and a newer re-insert can.  Each batch merges its records
+    into the shares of the state that hold their orders; other shares and the
+    change history are not read.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         recs = batch.select(*_CHANGE_COLUMNS)
-        touched = recs.select("id").distinct()
-        prev = vs.read_output(spark, root, _ddl(recs), before=batch_id)
-        candidates = prev.join(touched, "id", "left_semi").unionByName(recs)
-        fresh = latest_per_key(candidates, ["id"], change_order())
-        vs.write_output(vs.replace_groups(prev, fresh, touched, ["id"]), root, batch_id)
+        shares = values_of(recs, share_of("id"))
+        prev = vs.read_output(spark, root, _ddl(recs), batch_id, shares)
+        vs.write_output(latest_per_key(prev.unionByName(recs), ["id"], change_order()), root, batch_id, share_of("id"), shares)
 
     return handle
 
@@ -95,7 +102,7 @@ def run_snapshot_stream(spark: SparkSession, source: str, root: str, checkpoint:
 
 def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The published snapshot: the stored state without deleted orders."""
-    state = current_output(spark, root)
+    state = vs.read_output(spark, root, _ddl(spark.createDataFrame([], schema_of("ride_changes")).select(*_CHANGE_COLUMNS)))
     return state.where(~is_delete()).select(*SNAPSHOT_COLUMNS, F.col("__ts_ms").alias("version_ms"))
 
 
@@ -126,6 +133,7 @@ def window_counts(records: DataFrame) -> DataFrame:
         F.count_distinct("device_id").alias("devices"))
 
 
+EVENT_COUNTS = "window_start timestamp, event_name string, platform string, events bigint, users bigint, devices bigint"
 _WINDOW_KEYS = ["window_start", "event_name", "platform"]
 
 
@@ -139,6 +147,7 @@ def event_count_batch(root: str):
         vs.write_records(recs, root, batch_id, "window_day")
         touched = recs.select(*_WINDOW_KEYS).distinct()
         # Only the days this batch touches are read back; the list is bounded by the batch's time span.
+        day = epoch_day(F.unix_seconds("window_start"))
         days = [r[0] for r in recs.select("window_day").distinct().collect()]
         stored = vs.read_records(spark, root, _ddl(recs), batch_id, "window_day", days)
         t = touched.select(*[F.col(k).alias(f"_t_{k}") for k in _WINDOW_KEYS])
@@ -148,8 +157,9 @@ def event_count_batch(root: str):
             cond = c if cond is None else cond & c
         in_touched = stored.join(t, cond, "left_semi")
         fresh = window_counts(in_touched)
-        prev = vs.read_output(spark, root, _ddl(fresh), before=batch_id)
-        vs.write_output(vs.replace_groups(prev, fresh, touched, _WINDOW_KEYS), root, batch_id)
+        parts = [d.isoformat() for d in days]
+        prev = vs.read_output(spark, root, EVENT_COUNTS, batch_id, parts)
+        vs.write_output(vs.replace_groups(prev, fresh, touched, _WINDOW_KEYS), root, batch_id, day, parts)
 
     return handle
 
@@ -165,8 +175,7 @@ def event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "event-counts-stream")
     source, glob = table_files(spark, data_dir, "app_logs")
     run_event_count_stream(spark, source, f"{root}/state", f"{root}/checkpoint", glob)
-    return current_output(spark, f"{root}/state").select(
-        "window_start", "event_name", "platform", "events", "users", "devices")
+    return vs.read_output(spark, f"{root}/state", EVENT_COUNTS)
 
 
 # ---------------------------------------------------------------- hourly wallet summary
@@ -178,38 +187,36 @@ def hourly_summary(state: DataFrame) -> DataFrame:
         F.count_distinct("originator_id").alias("users"))
 
 
-def restate_batch(root: str, recent_hours: int = 2):
-    """``foreachBatch`` handler restating every hour the batch touches, and the latest hours.
+HOURLY_SUMMARY = "hour timestamp, service string, order_status string, txns bigint, amount bigint, users bigint"
+
 
-    Two versioned outputs live under ``root``: ``state`` holds the newest
-    version of every transaction, ``summary`` the hourly summary.  A batch
-    merges the previous state of the transactions it touches with its own
-    rows, then restates the hours of their previous and new versions (plus
-    the latest ``recent_hours`` hours of the batch) from the new state, so a
-    PENDING row finalised later counts only under its final status and a
-    version that moves to another hour leaves its old hour corrected.
+def restate_batch(root: str):
+    """``foreachBatch`` handler restating every hour the batch touches.
+
+    Below ``root``, ``state`` holds the newest version of every transaction in shares by
+    order number, ``days`` the same rows by the day they were created, and ``summary`` the hourly
+    summary by day.  The state tells which days a batch touches: those of its own rows and
+    those where earlier versions stood.  These days are restated, so a PENDING row finalised later
+    counts only under its final status, and a version that moves to another hour leaves its old
+    hour corrected.
     """
-    state_root, summary_root = f"{root}/state", f"{root}/summary"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, day = batch.sparkSession, F.coalesce(utc_day("create_time").cast("string"), F.lit("none"))
         recs = batch.dropDuplicates()
-        prev = vs.read_output(spark, state_root, _ddl(recs), before=batch_id)
-        touched = recs.select("order_no").distinct()
-        old_versions = prev.join(touched, "order_no", "left_semi")
-        fresh = latest_per_key(old_versions.unionByName(recs), ["order_no"], [F.col("update_time")])
-        state = vs.replace_groups(prev, fresh, touched, ["order_no"])
-        vs.write_output(state, state_root, batch_id)
-        state = vs.read_output(spark, state_root, _ddl(recs), before=batch_id + 1)
-        hours = old_versions.select(hour_of_ts("create_time").alias("hour")) \
-            .unionByName(fresh.select(hour_of_ts("create_time").alias("hour")))
-        latest = recs.select(hour_of_ts("create_time").alias("hour")).distinct() \
-            .orderBy(F.col("hour").desc()).limit(recent_hours)
-        hours = hours.unionByName(latest).distinct()
-        in_hours = state.withColumn("hour", hour_of_ts("create_time")).join(hours, "hour", "left_semi").drop("hour")
-        fresh_summary = hourly_summary(transaction_state(in_hours))
-        prev_summary = vs.read_output(spark, summary_root, _ddl(fresh_summary), before=batch_id)
-        vs.write_output(vs.replace_groups(prev_summary, fresh_summary, hours, ["hour"]), summary_root, batch_id)
+        schema, shares, touched = _ddl(recs), values_of(recs, share_of("order_no")), recs.select("order_no").distinct()
+        prev = vs.read_output(spark, f"{root}/state", schema, batch_id, shares)
+        vs.write_output(latest_per_key(prev.unionByName(recs), ["order_no"], [F.col("update_time")]), f"{root}/state", batch_id, share_of("order_no"), shares)
+
+        mine = lambda state: state.join(touched, "order_no", "left_semi")
+        fresh = mine(vs.read_output(spark, f"{root}/state", schema, batch_id + 1, shares))
+        days = values_of(mine(prev).unionByName(fresh), day)
+        others = vs.read_output(spark, f"{root}/days", schema, batch_id, days).join(touched, "order_no", "left_anti")
+        vs.write_output(others.unionByName(fresh), f"{root}/days", batch_id, day, days)
+
+        rows = vs.read_output(spark, f"{root}/days", schema, batch_id + 1, days)
+        of_hour = F.coalesce(utc_day("hour").cast("string"), F.lit("none"))
+        vs.write_output(hourly_summary(transaction_state(rows)), f"{root}/summary", batch_id, of_hour, days)
 
     return handle
 
@@ -225,6 +232,5 @@ def restate_recent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "restate-hours-stream")
     source, glob = table_files(spark, data_dir, "wallet_ledger")
     run_restate_stream(spark, source, f"{root}/job", f"{root}/checkpoint", glob)
-    return current_output(spark, f"{root}/job/summary").select(
-        "hour", "service", "order_status", "txns", "amount", "users")
+    return vs.read_output(spark, f"{root}/job/summary", HOURLY_SUMMARY)
 

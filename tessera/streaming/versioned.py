@@ -1,19 +1,21 @@
 """Idempotent micro-batch storage for ``foreachBatch`` jobs.
 
-A job keeps two kinds of folders below its root:
+A job keeps three kinds of folders below its root:
 
 * ``records/batch=<id>``: the distinct input records of each micro-batch.
   Replaying a batch after a restart overwrites only its own folder.
-* ``out/v=<id>``: the complete published result after batch ``id``.  A
-  version is written from the previous version plus the batch, never over
-  the folder being read, so a replayed batch produces the same version.
+* ``out/v=<id>``: the parts of the result that batch ``id`` changed, such as
+  days or shares of the keys.  They are never written over a folder being read,
+  so a replayed batch produces the same version.
+* ``parts/v=<id>``: where each part's newest rows lie after batch ``id``.  It is
+  written last and completes the version.
 
-Readers take the newest complete version (one with a ``_SUCCESS`` marker).
+A batch therefore reads and writes only the parts it touches, however large the result is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -38,21 +40,33 @@ def committed_versions(spark: SparkSession, folder: str, prefix: str) -> list[in
     return sorted(out)
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    vs = [v for v in committed_versions(spark, f"{root}/out", "v") if before is None or v < before]
-    return vs[-1] if vs else None
+def _current_parts(spark: SparkSession, root: str, before: int | None = None) -> dict[str, int]:
+    """For each part of the newest complete result (before batch ``before``) the version that holds it."""
+    done = [v for v in committed_versions(spark, f"{root}/parts", "v") if before is None or v < before]
+    if not done:
+        return {}
+    return {r["part"]: r["version"] for r in spark.read.schema("part string, version long").parquet(f"{root}/parts/v={done[-1]}").collect()}
 
 
-def read_output(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    """The newest complete published result (before batch ``before``), or an empty frame."""
-    v = latest_version(spark, root, before)
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/out/v={v}")
+def read_output(spark: SparkSession, root: str, schema: str, before: int | None = None, parts: list[str] | None = None) -> DataFrame:
+    """The newest complete result (before batch ``before``), or only its ``parts``; empty if there is none."""
+    places = [f"{root}/out/v={v}/_part={k}" for k, v in _current_parts(spark, root, before).items() if parts is None or k in parts]
+    return spark.read.schema(schema).parquet(*places) if places else spark.createDataFrame([], schema)
+
 
+def write_output(df: DataFrame, root: str, batch_id: int, part: Column, touched: list[str]) -> None:
+    """Replace the ``touched`` parts by the rows of ``df``, which ``part`` deals to them; the others stay.
 
-def write_output(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{root}/out/v={batch_id}")
+    Parts are named by letters, digits and hyphens.  A touched part without rows is gone afterwards.
+    """
+    spark, out = df.sparkSession, f"{root}/out/v={batch_id}"
+    rows = df.withColumn("_part", part.cast("string"))
+    rows.repartition("_part").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_part").parquet(out)
+    fs, folder, _ = _fs(spark, out)
+    written = {name.split("=", 1)[1] for st in fs.listStatus(folder) if (name := st.getPath().getName()).startswith("_part=")}
+    parts = {k: v for k, v in _current_parts(spark, root, batch_id).items() if k not in touched} | dict.fromkeys(written, batch_id)
+    index = spark.createDataFrame(list(parts.items()), "part string, version long")
+    index.coalesce(1).write.mode("overwrite").parquet(f"{root}/parts/v={batch_id}")
 
 
 def write_records(df: DataFrame, root: str, batch_id: int, partition_col: str | None = None) -> None:
@@ -67,17 +81,12 @@ def write_records(df: DataFrame, root: str, batch_id: int, partition_col: str |
 def read_records(spark: SparkSession, root: str, schema: str, upto: int, partition_col: str | None = None,
                  values: list | None = None) -> DataFrame:
     """Stored records of batches up to ``upto``; with ``values`` only those partitions are listed and read."""
-    ids = [b for b in committed_versions(spark, f"{root}/records", "batch") if b <= upto]
-    if not ids:
+    folders = [f"{root}/records/batch={b}" for b in committed_versions(spark, f"{root}/records", "batch") if b <= upto]
+    if not folders:
         return spark.createDataFrame([], schema)
-    out = None
-    for b in ids:
-        base = f"{root}/records/batch={b}"
-        df = spark.read.schema(schema).option("basePath", base).parquet(base)
-        if partition_col and values is not None:
-            df = df.where(F.col(partition_col).isin(values))
-        out = df if out is None else out.unionByName(df)
-    return out
+    # one scan, however many batches there have been
+    df = spark.read.schema(schema).option("basePath", f"{root}/records").parquet(*folders).drop("batch")
+    return df.where(F.col(partition_col).isin(values)) if partition_col and values is not None else df
 
 
 def replace_groups(prev: DataFrame, fresh: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:

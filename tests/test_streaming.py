@@ -67,12 +67,35 @@ def test_replayed_batch_gives_same_version(spark, sf_dir, scratch):
     handler = jobs.snapshot_batch(root)
     handler(batch.where("dt < '2026-03-10'"), 0)
     handler(batch.where("dt >= '2026-03-10'"), 1)
-    first = sorted(map(tuple, jobs.current_output(spark, root).collect()), key=repr)
+    first = sorted(map(tuple, jobs.current_snapshot(spark, root).collect()), key=repr)
     handler(batch.where("dt >= '2026-03-10'"), 1)
-    again = sorted(map(tuple, jobs.current_output(spark, root).collect()), key=repr)
+    again = sorted(map(tuple, jobs.current_snapshot(spark, root).collect()), key=repr)
     assert first == again
 
 
+def test_a_batch_leaves_other_parts_as_they_are(spark, sf_dir, scratch):
+    root = f"{scratch}/parts"
+    changes = read_table(spark, sf_dir, "ride_changes")
+    handler = jobs.snapshot_batch(root)
+    handler(changes, 0)
+    few = changes.where(F.col("id") == changes.first()["id"])
+    handler(few.withColumn("__ts_ms", F.col("__ts_ms") + 10**9), 1)
+    handler(few.limit(0), 2)
+    files = jobs.vs.read_output(spark, root, "id long").inputFiles()
+    assert len([f for f in files if "/v=1/" in f]) == 1 and len([f for f in files if "/v=0/" in f]) > 30
+    # the one order may have been deleted by its newest change
+    assert abs(jobs.current_snapshot(spark, root).count() - rides.ride_order_snapshot(spark, sf_dir).count()) <= 1
+
+
+def test_records_of_many_batches_are_one_scan(spark, scratch):
+    root = f"{scratch}/records"
+    for k in range(4):
+        jobs.vs.write_records(spark.createDataFrame([(k, "a")], "n long, day string"), root, k, "day")
+    got = jobs.vs.read_records(spark, root, "n long, day string", 2, "day", ["a"])
+    assert sorted(r["n"] for r in got.collect()) == [0, 1, 2]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+
+
 def test_event_count_stream_late_uploads_and_restart(spark, sf_dir, scratch):
     base = f"{scratch}/event_stream"
     env = read_table(spark, sf_dir, "app_logs").withColumn("up_day", F.floor(F.col("timestamp") / 86400000))
@@ -87,7 +110,7 @@ def test_event_count_stream_late_uploads_and_restart(spark, sf_dir, scratch):
     jobs.run_event_count_stream(spark, src, root, ckpt, max_files=3)
     _stage(spark, parts, src)
     jobs.run_event_count_stream(spark, src, root, ckpt, max_files=3)
-    got = jobs.current_output(spark, root)
+    got = jobs.vs.read_output(spark, root, jobs.EVENT_COUNTS)
     want = jobs.window_counts(jobs.event_records(read_table(spark, sf_dir, "app_logs")).dropDuplicates(["event_key"]))
     assert _same_rows(got, want)
 
@@ -106,7 +129,7 @@ def test_restate_stream_in_update_order_equals_state_summary(spark, sf_dir, scra
     jobs.run_restate_stream(spark, src, root, ckpt, max_files=5)
     _stage(spark, parts, src)
     jobs.run_restate_stream(spark, src, root, ckpt, max_files=5)
-    got = jobs.current_output(spark, f"{root}/summary")
+    got = jobs.vs.read_output(spark, f"{root}/summary", jobs.HOURLY_SUMMARY)
     want = jobs.hourly_summary(wallet.wallet_transaction_state(spark, sf_dir))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
