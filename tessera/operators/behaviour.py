@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,6 +91,8 @@ SOURCE_TYPES = {
     "date": "date", "datetime": "timestamp", "timestamp": "timestamp",
 }
 
+NUMBERS = ("tinyint", "smallint", "int", "bigint", "float", "double")
+
 
 def map_source_type(source_type: str) -> str:
     """Spark type for a source column type; decimals keep their precision and scale, unknown types become string."""
@@ -109,6 +111,10 @@ def evolve_schema(df: DataFrame, target: Sequence[tuple[str, str]]) -> DataFrame
     the target type, types are cast with ``try_cast`` (bad values become
     NULL) and columns unknown to the target are dropped.
     """
+    return df.select(*_target_columns(df, target))
+
+
+def _target_columns(df: DataFrame, target: Sequence[tuple[str, str]]) -> list[Column]:
     have = {f.name.lower(): f.name for f in df.schema.fields}
     cols = []
     for name, typ in target:
@@ -116,7 +122,7 @@ def evolve_schema(df: DataFrame, target: Sequence[tuple[str, str]]) -> DataFrame
         src = have.get(name.lower())
         c = F.col(src).try_cast(spark_type) if src else F.lit(None).cast(spark_type)
         cols.append(c.alias(name))
-    return df.select(*cols)
+    return cols
 
 
 def unify_ledger(ledger: DataFrame, directions: Mapping[str, str], service: str = "service") -> DataFrame:
@@ -140,10 +146,33 @@ def unify_ledger(ledger: DataFrame, directions: Mapping[str, str], service: str
         "create_time")
 
 
-def read_evolving(frames: Sequence[DataFrame], target: Sequence[tuple[str, str]]) -> DataFrame:
-    """Exports of one raw table taken under different source schemas, read as one table."""
+def wider_type(spark: SparkSession, types: Sequence[str]) -> str:
+    """The type that holds values of all ``types``; text if they are of different kinds."""
+    if len(set(types)) == 1:
+        return types[0]
+    if all(t in NUMBERS or t.startswith("decimal") for t in types):
+        both = F.coalesce(*(F.lit(None).cast(t) for t in types))
+        return spark.range(0).select(both.alias("x")).schema["x"].dataType.simpleString()
+    return "string"
+
+
+def read_evolving(frames: Sequence[DataFrame], target: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """Exports of one raw table taken under different source schemas, read as one table.
+
+    The columns of ``target`` come first, with their types.  Columns that only the exports have
+    follow in the order in which they first appear, each with a type wide enough for all exports.
+    """
+    known = {name.lower() for name, _ in target}
+    added: dict[str, list] = {}
+    for f in frames:
+        for field in f.schema.fields:
+            if field.name.lower() not in known:
+                added.setdefault(field.name.lower(), [field.name]).append(field.dataType.simpleString())
+    types = {key: wider_type(frames[0].sparkSession, kinds) for key, (_, *kinds) in added.items()}
     out = None
     for f in frames:
-        e = evolve_schema(f, target)
+        have = {c.lower(): c for c in f.columns}
+        extra = [(F.col(f"`{have[key]}`") if key in have else F.lit(None)).cast(types[key]).alias(names[0]) for key, names in added.items()]
+        e = f.select(*_target_columns(f, target), *extra)
         out = e if out is None else out.unionByName(e)
     return out

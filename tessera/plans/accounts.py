@@ -82,7 +82,10 @@ def goods_by_party(orders: DataFrame, lines: DataFrame, as_of: dt.date) -> DataF
     received when a shipped line is closed (F), and refunded when it came back (R).
     Rows that are equal in every column are copies and count once.
     """
-    joined = lines.distinct().join(orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey", "o_orderstatus").distinct(), "l_orderkey")
+    # a checksum of the whole row tells copies apart, so that unused columns need not be moved
+    used = ["l_orderkey", "l_suppkey", "l_quantity", "l_shipdate", "l_linestatus", "l_returnflag"]
+    copies_once = lines.select(*used, F.xxhash64(*lines.columns).alias("row")).distinct()
+    joined = copies_once.join(orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey", "o_orderstatus").distinct(), "l_orderkey")
     shipped = F.col("l_shipdate") <= F.lit(as_of)
     stages = {"paid": F.col("o_orderstatus") == "F", "shipped": shipped, "received": shipped & (F.col("l_linestatus") == "F"), "refunded": F.col("l_returnflag") == "R"}
     # counted per pair of parties first, so that each line is shuffled once

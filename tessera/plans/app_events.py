@@ -110,18 +110,20 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly active users and devices with event volume, per platform and overall."""
-    e = _events(spark, data_dir).withColumn("d", epoch_ms_day("event_ms"))
+    # one row per day and pair of user and device, before it counts for three periods and two levels
+    e = _events(spark, data_dir).groupBy(epoch_ms_day("event_ms").alias("d"), "platform", "user_id", "device_id").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_name") == "home_show").alias("home_views"))
     periods = F.array(
         F.struct(F.lit("day").alias("grain"), F.col("d").alias("period_start")),
         F.struct(F.lit("week").alias("grain"), week_start("d").alias("period_start")),
         F.struct(F.lit("month").alias("grain"), month_start("d").alias("period_start")),
     )
-    g = e.select("user_id", "device_id", "platform", "event_name", F.inline(periods))
+    g = e.select("user_id", "device_id", "platform", "events", "home_views", F.inline(periods))
     metrics = [
         F.count_distinct("user_id").alias("active_users"),
         F.count_distinct("device_id").alias("active_devices"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("event_name") == "home_show").alias("home_views"),
+        F.sum("events").alias("events"),
+        F.sum("home_views").alias("home_views"),
     ]
     sets = [["grain", "period_start", "platform"], ["grain", "period_start"]]
     grouped = g.groupingSets([[F.col(c) for c in s] for s in sets], "grain", "period_start", "platform") \

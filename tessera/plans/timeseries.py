@@ -57,15 +57,12 @@ def dashboard_grid(cities: DataFrame, start_s: int, end_s: int, width: int = BUC
 def ten_minute_dashboard(fact: DataFrame, cities: DataFrame, start_s: int = MONTH_START_S,
                          end_s: int = MONTH_END_S) -> DataFrame:
     """Lifecycle steps counted in the bucket of their own time, zero-filled over the grid."""
-    m = _milestones(fact, start_s, end_s).withColumn("bucket_s", bucket_seconds("t", BUCKET))
-    k = F.col("kind")
-    metrics = [
-        F.count_if(k == "orders").alias("orders"),
-        F.count_distinct(F.when(k == "orders", F.col("user_id"))).alias("users"),
-        F.count_if(k == "accepted").alias("accepted"),
-        F.count_if(k == "picked").alias("picked"),
-        F.count_if(k == "finished").alias("finished"),
-    ]
+    kind, kinds = F.col("kind"), ["orders", "accepted", "picked", "finished"]
+    # only new orders are counted by passenger; the other steps shrink to one row per cell before the subtotals
+    m = _milestones(fact, start_s, end_s).groupBy(
+        bucket_seconds("t", BUCKET).alias("bucket_s"), "city_id", "serv_type", F.when(kind == "orders", F.col("user_id")).alias("user_id")).agg(
+        *(F.count_if(kind == k).alias(k) for k in kinds))
+    metrics = [F.count_distinct("user_id").alias("users"), *(F.sum(k).alias(k) for k in kinds)]
     sets = [["bucket_s", "city_id", "serv_type"], ["bucket_s", "city_id"], ["bucket_s", "serv_type"], ["bucket_s"]]
     counted = grouping_sets_metrics(m, sets, metrics, all_value={"city_id": ALL_CITIES, "serv_type": ALL_PRODUCTS},
                                     label_cols=["city_id", "serv_type"])

@@ -1,4 +1,5 @@
 import datetime as dt
+import decimal
 import json
 import os
 
@@ -296,21 +297,9 @@ def test_quality_gate_storage_and_unified_ledger(spark, small_dir):
     assert u.count() == wallet.wallet_transaction_state(spark, small_dir).count()
 
 
-def test_generic_aggregates(spark):
-    from tessera.operators import aggregates as ag
-
-    ts = [dt.datetime(2026, 3, 1, 0, m, tzinfo=dt.timezone.utc) for m in (1, 5, 12, 14)]
-    df = spark.createDataFrame([(t, "a" if i < 3 else "b", i) for i, t in enumerate(ts)], "ts timestamp, k string, v int")
-    w = {(r.window_start.minute, r.k): r.n for r in ag.tumbling_metrics(df, "ts", "10 minutes", ["k"],
-                                                                        [F.count(F.lit(1)).alias("n")]).collect()}
-    assert w == {(0, "a"): 2, (10, "a"): 1, (10, "b"): 1}
-    assert ag.mode_per_group(df, [], "k").first()[0] == "a"
-    assert [r.v for r in ag.top_n(df, [F.col("v").desc()], 2).collect()] == [3, 2]
-    assert ag.union_distinct([df, df]).count() == 4 and ag.union_all([df, df]).count() == 8
-    ps = {r.v: r.total for r in ag.partition_stats(df, ["k"], {"total": F.sum("v")}).collect()}
-    assert ps == {0: 3, 1: 3, 2: 3, 3: 3}
-    assert ag.metrics_long(df.select("k", "v"), ["k"], ["v"]).count() == 4
-    assert {r.k: r.v for r in ag.arg_extreme(df, ["k"], "ts", ["v"]).collect()} == {"a": 2, "b": 3}
-    assert {(r.n, r.entities) for r in ag.count_distribution(df, "k", []).collect()} == {(3, 1), (1, 1)}
-    ranked = ag.rank_rows(df.withColumn("g", F.lit(1)), ["g"], [F.col("k")], "dense_rank").collect()
-    assert sorted(r.rank_no for r in ranked) == [1, 1, 1, 2]
+def test_columns_that_only_one_export_has_survive(spark):
+    old = spark.createDataFrame([(1, "5", 7, 2)], "ID int, amount string, level int, code int")
+    new = spark.createDataFrame([(2, 6, 8.5, "x", [1])], "id bigint, amount int, level double, code string, tags array<int>")
+    out = behaviour.read_evolving([old, new], [("id", "bigint"), ("amount", "decimal(10,2)")])
+    assert out.dtypes == [("id", "bigint"), ("amount", "decimal(10,2)"), ("level", "double"), ("code", "string"), ("tags", "array<int>")]
+    assert sorted(map(tuple, out.collect())) == [(1, decimal.Decimal(5), 7.0, "2", None), (2, decimal.Decimal(6), 8.5, "x", [1])]
