@@ -97,3 +97,16 @@ def test_every_document_finds_the_next(spark, ranges):
     assert sorted(tuple(r) for r in got) == [(a, f"t{a}", b, f"t{b}") for a, b in zip(ids, ids[1:] + ids[:1])]
     one = spark.createDataFrame(rows[:1], "doc_id long, text string")
     assert with_following(one, ranges).count() == 1 and with_following(one.limit(0), ranges).count() == 0
+
+
+def test_white_space_between_words_does_not_matter(spark):
+    passage = [f"{w}{'.' if k % 7 == 6 else ''}" for k, w in enumerate(text(60, 60).replace(".", "").split())]
+    rows = [(k, s.join(passage)) for k, s in enumerate([" ", "\t", "  ", " \r ", "\u000b"])]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: rows[0][1]} | {k: "" for k in range(1, 5)}
+
+
+def test_added_columns_travel_with_the_next_document(spark):
+    rows = [(k, "x" * k) for k in range(40)]
+    pairs = with_following(spark.createDataFrame(rows, "doc_id long, text string"), 6, {"n": F.length("text")})
+    assert {(r["n"], r["next"]["n"]) for r in pairs.collect()} == {(k, (k + 1) % 40) for k in range(40)}
