@@ -12,6 +12,8 @@ from tessera.llm.tables import corpus_table, packed, stored, unpacked
 
 #: A word with the white space around it.
 WORD = r"\s*+\S++\s*+"
+#: White space that does not end a line.
+SPACES = " \t\r\f\v"
 #: So many words at least lie between the end of a line inside a paragraph and the nearest other end.
 NEAR = 4
 #: Where a few words repeat for longer than two such stretches, no neighbour ranks lowest, and a line ends after each stretch.
@@ -28,13 +30,17 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
 
-def ranks(words_: Column) -> Column:
+def ranks(words_: Column, text: Column) -> Column:
     """A number for each word: 62 bits of its hash, less 2^62 at the end of a sentence, or 2^63 before a line break."""
     def rank(word: Column) -> Column:
-        end = F.right(F.rtrim(word), F.lit(1))
-        less = F.when(word.contains("\n"), F.lit(-2**63)).when(end.isin(".", "!", "?"), F.lit(-2**62)).otherwise(F.lit(0).cast("long"))
-        return F.shiftrightunsigned(F.xxhash64(F.btrim(word, F.lit(" \t\r\n\f\v"))), 2).bitwiseOR(less)
-    return F.transform(words_, rank)
+        hashed = lambda w: F.shiftrightunsigned(F.xxhash64(w), 2)
+        ends = reduce(Column.__or__, (word.endswith(mark) for mark in ".!?"))
+        return (F.when(word.contains("\n"), hashed(F.btrim(word, F.lit(SPACES + "\n"))).bitwiseOR(F.lit(-2**63)))
+                .when(ends, hashed(word).bitwiseOR(F.lit(-2**62))).otherwise(hashed(word)))
+    # most texts have no white space but spaces and line breaks, and plain spaces are taken off much faster
+    others = reduce(Column.__or__, (text.contains(c) for c in SPACES.strip(" ")))
+    trimmed = F.when(others, F.transform(words_, lambda w: F.btrim(w, F.lit(SPACES)))).otherwise(F.transform(words_, lambda w: F.trim(w)))
+    return F.transform(trimmed, rank)
 
 
 def line_ends(ranks_: Column) -> Column:
@@ -72,7 +78,7 @@ def lines(text: Column) -> Column:
         # the last word's rank also tells what follows it
         return lambda first, size: F.struct(F.xxhash64(F.slice(r, first, size - 1), F.shiftleft(F.get(r, first + size - 2), 2)).alias("hash"),
                                             F.octet_length(F.array_join(F.slice(w, first, size), "")).alias("bytes"))
-    return bound(words(text), lambda w: bound(ranks(w), lambda r: bound(line_ends(r), lambda ends: by_line(ends, line(w, r)))))
+    return bound(words(text), lambda w: bound(ranks(w, text), lambda r: bound(line_ends(r), lambda ends: by_line(ends, line(w, r)))))
 
 
 def windows(found: DataFrame) -> DataFrame:
