@@ -58,19 +58,22 @@ def top_contacts(calls: DataFrame, user: str, call_ts: str, contacts_json: str,
     return counts.withColumn("rank_no", F.row_number().over(w)).where(F.col("rank_no") <= k)
 
 
-REWARD_RULE_SCHEMA = ("ARRAY<STRUCT<use_type: STRING, tags: ARRAY<STRING>, "
-                      "tiers: ARRAY<STRUCT<threshold: BIGINT, reward: DOUBLE>>>>")
+#: Reward rules as JSON: the use types that a rule is for and, per driver tag, rewards for ranges of a score.
+REWARD_RULE_SCHEMA = ("ARRAY<STRUCT<use_type: ARRAY<STRING>, option: ARRAY<STRUCT<driver_tag: BIGINT, "
+                      "rewards: ARRAY<STRUCT<start: BIGINT, end: BIGINT, reward: DECIMAL(10,2)>>>>>>")
 
 
-def flatten_json_rules(df: DataFrame, col: str, schema: str = REWARD_RULE_SCHEMA) -> DataFrame:
-    """Nested rule JSON to one row per use type and tag, keeping the first reward tier."""
+def flatten_json_rules(df: DataFrame, col: str) -> DataFrame:
+    """Nested reward rules to one row per use type and driver tag, with the first reward: tier_start, tier_end and reward.
+
+    A tag without rewards keeps its row with nulls; malformed rules, and rules without a use type or tag, give no rows.
+    """
     keep = [c for c in df.columns if c != col]
-    rules = df.select(*keep, F.explode(F.from_json(F.col(col), schema)).alias("r"))
-    tags = rules.select(*keep, F.col("r.use_type").alias("use_type"), F.col("r.tiers").alias("tiers"),
-                        F.explode("r.tags").alias("tag"))
-    first = F.try_element_at(F.col("tiers"), F.lit(1))
-    return tags.select(*keep, "use_type", "tag", first["threshold"].alias("threshold"),
-                       first["reward"].alias("reward"))
+    rules = df.select(*keep, F.explode(F.from_json(F.col(col), REWARD_RULE_SCHEMA)).alias("_rule"))
+    options = rules.select(*keep, F.explode("_rule.use_type").alias("use_type"), F.col("_rule.option").alias("_option"))
+    first = F.get("_tag.rewards", F.lit(0))
+    return options.select(*keep, "use_type", F.explode("_option").alias("_tag")).select(
+        *keep, "use_type", F.col("_tag.driver_tag").alias("driver_tag"), first["start"].alias("tier_start"), first["end"].alias("tier_end"), first["reward"].alias("reward"))
 
 
 def fraud_tags(orders: DataFrame, key: str, tags: str, pair: tuple[str, str], min_tags: int = 3) -> tuple[DataFrame,

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.numeric import minor_to_major
-from tessera.functions.time import utc_day
+from tessera.functions.numeric import minor_to_major, percent_text, safe_ratio
+from tessera.functions.time import month_start, utc_day, week_start
 from tessera.operators.relational import latest_per_key
 from tessera.sources.tables import Tables
 
@@ -90,3 +90,20 @@ def delinquency_vintage(spark: SparkSession, data_dir: str, as_of: dt.date = AS_
     return loans.groupBy("loan_day").agg(
         F.count("*").alias("matured_loans"), *(F.count_if(F.col("open_age") > n).alias(f"overdue_{n}") for n in OVERDUE_THRESHOLDS),
         F.count_if("first").alias("first_matured"), *(F.count_if(F.col("first_open_age") > n).alias(f"first_overdue_{n}") for n in OVERDUE_THRESHOLDS))
+
+
+def vintages_by_period(daily: DataFrame) -> DataFrame:
+    """Daily vintages added up by loan week (from Monday) and loan month, with overdue loans as a share of matured ones.
+
+    Every loan has one loan day, so its counts add up; shares are percent text for the printed report.
+    """
+    periods = F.array(*(F.struct(F.lit(name).alias("period"), start("loan_day").alias("period_start")) for name, start in (("week", week_start), ("month", month_start))))
+    counts = [c for c in daily.columns if c != "loan_day"]
+    total = daily.select(F.inline(periods), *counts).groupBy("period", "period_start").agg(*(F.sum(c).alias(c) for c in counts))
+    return total.select("*", *(percent_text(safe_ratio(f"{first}overdue_{n}", f"{first}matured{loans}")).alias(f"{first}share_{n}")
+                               for first, loans in (("", "_loans"), ("first_", "")) for n in OVERDUE_THRESHOLDS))
+
+
+def delinquency_vintage_periods(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Loan vintages by week and month of lending, with the shares of overdue loans."""
+    return vintages_by_period(delinquency_vintage(spark, data_dir, as_of))

@@ -196,10 +196,11 @@ def test_payout_days_rules_contacts_and_tags(spark):
                                 "driver_id int, days string, reward double, adjustment double")
     s = {r.day.isoformat(): (r.reward, r.payouts) for r in behaviour.settle_payouts(pay).collect()}
     assert s == {"2026-03-01": (10.0, 1), "2026-03-02": (15.0, 2)}
-    rules = json.dumps([{"use_type": "peak", "tags": ["a", "b"], "tiers": [{"threshold": 5, "reward": 2.5},
-                                                                          {"threshold": 9, "reward": 4.0}]}])
-    fr = behaviour.flatten_json_rules(spark.createDataFrame([(1, rules)], "rid int, rule string"), "rule").collect()
-    assert sorted((r.use_type, r.tag, r.threshold) for r in fr) == [("peak", "a", 5), ("peak", "b", 5)]
+    tiers = [{"start": 5, "end": 8, "reward": 2.5}, {"start": 9, "end": 12, "reward": 4}]
+    rules = json.dumps([{"use_type": [1, 2], "option": [{"driver_tag": 7, "rewards": tiers}, {"driver_tag": 8, "rewards": []}]}])
+    fr = behaviour.flatten_json_rules(spark.createDataFrame([(1, rules), (2, rules[:-9]), (3, None), (4, "[]")], "rid int, rule string"), "rule").collect()
+    assert sorted((r.rid, r.use_type, r.driver_tag, r.tier_start, r.tier_end, r.reward) for r in fr) == [
+        (1, u, *tier) for u in "12" for tier in ((7, 5, 8, decimal.Decimal("2.50")), (8, None, None, None))]
     # Made-up call records: JSON lists of called numbers.
     calls = spark.createDataFrame([(1, 1772323200, json.dumps(["n1", "n2", "n1"])),
                                    (1, 1772323200 - 40 * 86400, json.dumps(["old"]))],
