@@ -21,6 +21,8 @@ from tessera.session import scratch_path
 
 #: Equal payloads of at least this many bytes are stored once.
 LEAST_SHARED = 100
+#: About so many captures make one range of keys, which a task merges in memory.
+CAPTURES_A_RANGE = 100_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = "url_key string, captured_at string, page string, record_type string, refers string, payload_bytes long, payload_digest string, file string, offset long"
 
@@ -147,8 +149,9 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
 def merged_index(captures: DataFrame) -> DataFrame:
     """Captures in one order by url_key, captured_at and page_id, across partitions and within them.
 
-    Ranges of that key are dealt to tasks, so captures of one busy URL can be in many.  What
-    a task gets are slices of sorted runs; a new run begins wherever the order falls.
+    Ranges of that key are dealt to tasks, so captures of one busy URL can be in many, and
+    there are more ranges where there are more captures.  What a task gets are slices of
+    sorted runs; a new run begins wherever the order falls.
     Null page_ids come first among equal times; equal rows stay beside each other.
     """
     order = ["url_key", "captured_at", "page_id"]
@@ -167,7 +170,7 @@ def merged_index(captures: DataFrame) -> DataFrame:
             last = key
         yield from table.take(pa.array([at for _, at in merge_runs(slices)], pa.int64())).to_batches(10_000)
 
-    return runs.repartitionByRange(*order).mapInArrow(merge, runs.schema)
+    return runs.repartitionByRange(runs.count() // CAPTURES_A_RANGE + 1, *order).mapInArrow(merge, runs.schema)
 
 
 def capture_history(spark: SparkSession, folder: str) -> DataFrame:
