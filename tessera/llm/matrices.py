@@ -109,6 +109,30 @@ def packed_rows(docs: DataFrame, definition: str, length: int = 4096, end_id: in
         pack, f"matrix long, row int, ids binary, segment_ends array<int>, positions binary, doc_ids array<{key.simpleString()}>, pieces array<int>")
 
 
+def write_matrices(rows: DataFrame, path: str, length: int = 4096) -> None:
+    """Write ``packed_rows`` as plain binary files below ``path``, which a training job can map into memory.
+
+    Each row takes 3 x ``length`` little-endian unsigned 32-bit numbers: its ids, its
+    positions, and the cumulative lengths of its segments, filled up with ``length``.  So
+    ``numpy.memmap(file, "<u4").reshape(-1, 3, length)`` is the content of one file.  Without
+    rows there is at most an empty file.  Ids have to be below 2^24: then every row ends in
+    a zero byte, which Spark's own text writer can put there as the end of a line.
+    """
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, positions, ends = (batch.column(k).to_pylist() for k in range(3))
+            out = []
+            for i, p, e in zip(ids, positions, ends):
+                lengths = np.full(length, length, np.uint32)
+                lengths[:len(e) - 1] = e[1:]
+                out.append((i + p + lengths.tobytes())[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["record"])
+
+    packed = rows.select("ids", "positions", "segment_ends").mapInArrow(records, "record binary")
+    packed.select(packed["record"].cast("string")).write.text(path, lineSep="\0")
+
+
 def packed_id_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as rows of token matrices of 4096 ids, ready to be written for a training job."""
     return packed_rows(corpus_table(spark, folder, "documents"), tokenizer_definition())
