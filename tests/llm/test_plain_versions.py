@@ -8,7 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tessera.llm import archives, chat, matrices, urls
+from tessera.llm import archives, chat, line_dedup, matrices, urls
 from tessera.llm.tokens import tokenizer_definition
 from tests.llm.test_corpus import text
 
@@ -74,3 +74,19 @@ def test_matrix_files_hold_the_rows(spark, scratch):
     assert sorted(found.reshape(-1, 192).tolist()) == sorted(want)
     matrices.write_matrices(rows.limit(0), f"{path}-empty", length=64)
     assert sum(map(os.path.getsize, glob.glob(f"{path}-empty/part-*"))) == 0
+
+
+def test_white_space_does_not_change_the_lines(spark):
+    rng = random.Random(6)
+    parts = [["ban", "bel.", "é", "a", "bor!", " ", " ", " ", "\n", "\n\n"], ["ban", "bel.", " ", "  ", "\n", "\n\n", " \n", "\n ", "\n\n\n", "\t", "\r\n"]]
+    texts = ["", " ", "\n", "a", "a ", "a\n", "a\n ", "a \n", " a", "\na", "a\n\n", "a\n\n\n", *("".join(rng.choices(parts[k % 2], k=rng.randrange(80))) for k in range(300))]
+    # the last texts have a tab behind them, which ends no line
+    df = spark.createDataFrame([(t, t + "\t") for t in texts], "a string, b string")
+    for row in df.select("a", line_dedup.lines(F.col("a")).alias("plain"), line_dedup.lines(F.col("b")).alias("other")).collect():
+        raw, at, cut = row.a.encode(), 0, []
+        for line in row.plain:
+            cut.append(raw[at:at + line.bytes])
+            at += line.bytes
+        assert b"".join(cut) == raw or not row.a.strip()
+        assert [x.hash for x in row.plain] == [x.hash for x in row.other]
+        assert [x.bytes for x in row.plain][:-1] == [x.bytes for x in row.other][:-1]
