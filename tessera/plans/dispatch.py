@@ -21,12 +21,14 @@ CHOSE = "dispatch_chose_driver"
 FILTER = "dispatch_filter_driver"
 PUSH = "dispatch_push_driver"
 
+#: Log rows that one task groups, so that its memory does not grow with the log.
+ROWS_A_TASK = 100_000
+
 
 def parse_dispatch(logs: DataFrame) -> DataFrame:
-    """Distinct log rows with their payload parsed; malformed payloads yield NULL fields."""
-    d = logs.dropDuplicates()
+    """Log rows with their payload parsed; malformed payloads yield NULL fields.  Repeated rows stay."""
     j = F.from_json("event_values", PAYLOAD_SCHEMA)
-    return d.select(
+    return logs.select(
         "event_name", "server_time", "dt", "event_values", j.alias("p"),
     ).select(
         "event_name", "server_time", "dt", "event_values",
@@ -38,6 +40,11 @@ def parse_dispatch(logs: DataFrame) -> DataFrame:
     )
 
 
+def _tasks(parsed: DataFrame) -> int:
+    """Partitions for grouping the rows of a log."""
+    return parsed.count() // ROWS_A_TASK + 1
+
+
 def _paired_min_distance():
     n = F.least(F.size("driver_ids"), F.size("distances"))
     both = F.col("driver_ids").isNotNull() & F.col("distances").isNotNull()
@@ -47,22 +54,25 @@ def _paired_min_distance():
 def dispatch_rounds(parsed: DataFrame) -> DataFrame:
     """Per order and round: distinct drivers chosen, left after filtering and pushed.
 
-    One pass over the parsed rows: driver ids are exploded (empty lists keep
-    their row), reduced to distinct (order, round, event, driver) tuples with
-    the row's city and nearest paired distance, and then counted per round.
+    The short parsed rows of a round are brought together first, as hardly any
+    two are alike and a task that reads the log would only fill its memory by
+    grouping them.  Driver ids are then exploded (empty lists keep their row),
+    reduced to one row per driver with the events that name them, and counted.
+    Repeated log rows change none of these figures.
     """
-    rows = parsed.where(F.col("order_id").isNotNull() & F.col("round").isNotNull()) \
-        .withColumn("row_min", F.when(F.col("event_name") == CHOSE, _paired_min_distance()))
-    tuples = rows.select("order_id", "round", "event_name", "city_id", "row_min",
-                         F.explode_outer("driver_ids").alias("drv")).distinct()
-    ev, has = F.col("event_name"), F.col("drv").isNotNull()
-    out = tuples.groupBy("order_id", "round").agg(
+    ev = F.col("event_name")
+    rows = parsed.where(F.col("order_id").isNotNull() & F.col("round").isNotNull()).select(
+        "order_id", "round", "city_id", "driver_ids",
+        (ev == CHOSE).alias("chosen"), (ev == FILTER).alias("filtered"), (ev == PUSH).alias("pushed"),
+        F.when(ev == CHOSE, _paired_min_distance()).alias("row_min")).repartition(_tasks(parsed), "order_id", "round")
+    drivers = rows.withColumn("drv", F.explode_outer("driver_ids")).groupBy("order_id", "round", "drv").agg(
+        F.max("city_id").alias("city_id"), F.min("row_min").alias("row_min"),
+        *(F.max(c).alias(c) for c in ("chosen", "filtered", "pushed")))
+    has = F.col("drv").isNotNull()
+    return drivers.groupBy("order_id", "round").agg(
         F.max("city_id").alias("city_id"),
-        F.count_distinct(F.when((ev == CHOSE) & has, F.col("drv"))).alias("chosen_drivers"),
-        F.count_distinct(F.when((ev == FILTER) & has, F.col("drv"))).alias("filtered_drivers"),
-        F.count_distinct(F.when((ev == PUSH) & has, F.col("drv"))).alias("pushed_drivers"),
+        *(F.count_if(has & F.col(c)).alias(f"{c}_drivers") for c in ("chosen", "filtered", "pushed")),
         F.min("row_min").alias("min_chosen_m"))
-    return out
 
 
 def dispatch_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,17 +81,21 @@ def dispatch_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dispatch_per_order(parsed: DataFrame) -> DataFrame:
-    """Per order: rounds, distinct chosen and pushed drivers, and distinct push rows."""
-    rows = parsed.where(F.col("order_id").isNotNull())
-    per = rows.groupBy("order_id").agg(
-        F.count_distinct("round").alias("rounds"),
-        F.count_if(F.col("event_name") == PUSH).alias("push_events"))
-    pairs = rows.where(F.col("event_name").isin(CHOSE, PUSH)) \
-        .select("order_id", "event_name", F.explode("driver_ids").alias("drv")).distinct()
+    """Per order: rounds, distinct chosen and pushed drivers, and distinct push rows.
+
+    Only the count of push rows depends on repeated log rows, so only those are
+    compared whole, after the rows of an order have been brought together.
+    """
+    rows, tasks = parsed.where(F.col("order_id").isNotNull()), _tasks(parsed)
+    per = rows.groupBy("order_id").agg(F.count_distinct("round").alias("rounds"))
+    pushes = rows.where(F.col("event_name") == PUSH).select("order_id", "event_values", "server_time", "dt") \
+        .repartition(tasks, "order_id").distinct().groupBy("order_id").agg(F.count("*").alias("push_events"))
+    pairs = rows.where(F.col("event_name").isin(CHOSE, PUSH)).select("order_id", "event_name", "driver_ids") \
+        .repartition(tasks, "order_id").select("order_id", "event_name", F.explode("driver_ids").alias("drv")).distinct()
     counts = pairs.groupBy("order_id").agg(
         F.count_if((F.col("event_name") == CHOSE) & F.col("drv").isNotNull()).alias("chosen_drivers"),
         F.count_if((F.col("event_name") == PUSH) & F.col("drv").isNotNull()).alias("pushed_drivers"))
-    return per.join(counts, "order_id", "left")
+    return per.join(pushes, "order_id", "left").join(counts, "order_id", "left")
 
 
 def order_wide_fact(spark: SparkSession, data_dir: str) -> DataFrame:

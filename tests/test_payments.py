@@ -50,3 +50,19 @@ def test_paired_distance_uses_shorter_array(spark):
     assert len(out) == 1
     r = out[0]
     assert (r.chosen_drivers, r.filtered_drivers, r.pushed_drivers, r.min_chosen_m) == (4, 0, 0, 9)
+
+
+def test_a_longer_dispatch_log_is_grouped_in_more_tasks(spark, monkeypatch):
+    # Made-up dispatch rows: every row stands twice in the log.
+    monkeypatch.setattr(dispatch, "ROWS_A_TASK", 40)
+    payload = '{"order_id":"%d","city_id":"1","round":"1","driver_ids":[%s],"distances":[30,20]}'
+    rows = [(f"dispatch_{event}_driver", payload % (order, ids), order, "2026-03-01") for order in range(50)
+            for event, ids in (("chose", "1,2,2,null"), ("filter", "1,2"), ("push", "1"))]
+    logs = spark.createDataFrame(rows * 2, "event_name string, event_values string, server_time bigint, dt string")
+    parsed = dispatch.parse_dispatch(logs)
+    rounds = dispatch.dispatch_rounds(parsed)
+    assert rounds.rdd.getNumPartitions() == 8
+    assert sorted(map(tuple, rounds.collect())) == [(order, 1, 1, 2, 2, 1, 20) for order in range(50)]
+    orders = dispatch.dispatch_per_order(parsed).collect()
+    assert sorted(tuple(r[c] for c in ("order_id", "rounds", "chosen_drivers", "pushed_drivers", "push_events")) for r in orders) \
+        == [(order, 1, 2, 1, 1) for order in range(50)]
