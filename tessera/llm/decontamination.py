@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tessera.llm.tables import corpus_table, row_blocks, stored
+from tessera.llm.tables import corpus_table, row_blocks, stored, tidy
 
 #: Bytes as they count for words: letters in lower case, digits and everything beyond ASCII; the rest separates.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -205,7 +205,7 @@ def _searched(docs: DataFrame, block: list, window: int, cleaned: bool) -> DataF
             columns["items"] = pa.array(items, item_type)
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    return docs.mapInArrow(judge, docs.schema)
+    return docs.mapInArrow(tidy(judge), docs.schema)
 
 
 def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tessera.llm.components import connected_components
-from tessera.llm.tables import corpus_table, free_shuffles, stored
+from tessera.llm.tables import corpus_table, free_shuffles, stored, tidy
 
 #: Shingles in more documents than this are indexed in pairs.
 FREQUENT = 64
@@ -104,7 +104,7 @@ def _sets(docs: DataFrame, size: int, schema: str, row) -> DataFrame:
         name, kind = field.split(" ")
         names.append(name)
         types.append(kinds[kind])
-    return docs.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("binary")).mapInArrow(scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {schema}")
+    return docs.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("binary")).mapInArrow(tidy(scan), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {schema}")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -17,9 +17,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import corpus_table, stored
+from tessera.llm.tables import corpus_table, stored, tidy
 from tessera.llm.tokens import Encoder, pieces, tokenizer_definition
 
+#: Bytes of token ids that a task gathers before it hands them on.
+SENT_BYTES = 2 << 20
+
 
 def fullest_bin(counts: dict[int, int], capacity: int) -> dict[int, int]:
     """The combination of available lengths that fills a bin best, the largest length being one of them.
@@ -85,7 +88,7 @@ def token_pieces(docs: DataFrame, definition: str, length: int, end_id: int) ->
                     rows.append((at, k, k * length, n, ids, int(seen[n])))
                     seen[n] += 1
                     size += len(ids)
-                if size > 16 << 20:
+                if size > SENT_BYTES:
                     yield out(keys, rows, task)
                     rows, size = [], 0
             if rows:
@@ -99,7 +102,7 @@ def token_pieces(docs: DataFrame, definition: str, length: int, end_id: int) ->
             names=["doc_id", "piece", "start", "length", "ids", "task", "nth"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids binary, task int, nth long")
+    return docs.select("doc_id", "text").mapInArrow(tidy(cut), f"doc_id {kind}, piece int, start long, length long, ids binary, task int, nth long")
 
 
 def pack_documents(docs: DataFrame, definition: str, length: int = 4096, end_id: int = 1) -> DataFrame:

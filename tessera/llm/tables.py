@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,20 @@ def unpacked(df: DataFrame, columns: list[str], *added: str) -> DataFrame:
     return df.select(*(F.col("rest")[c].alias(c) if c in apart else F.col(c) for c in columns if c not in added), *added)
 
 
+def tidy(step: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``step``, a generator over batches, so that it gives back the memory of its batches at its end.
+
+    Spark keeps a Python worker for later tasks, and Arrow would keep that memory with it,
+    beside what those tasks need.
+    """
+
+    def run(batches: Iterator) -> Iterator:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def row_blocks(df: DataFrame, most_bytes: int) -> Iterator[list[Row]]:
     """The rows of ``df`` on the driver, in blocks whose ``text`` columns hold so many bytes in all, or of one larger row."""
     block, size = [], 0

@@ -9,8 +9,8 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words whose ids one worker remembers (about 150 bytes each).
-REMEMBERED_WORDS = 1_000_000
+#: Distinct words whose ids one worker remembers (about 200 bytes each, so 50 MB).
+REMEMBERED_WORDS = 250_000
 
 
 def tokenizer_definition(path: str | None = None) -> str:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from sys import getsizeof
 
 import numpy as np
 import pytest
@@ -42,6 +43,13 @@ def test_encoder_gives_the_tokenizers_own_ids():
         assert np.frombuffer(encode(t), np.uint32).tolist() == encode.tokenizer.encode(t, add_special_tokens=False).ids
 
 
+def test_an_encoder_takes_no_more_memory_for_more_different_words():
+    encode = Encoder(tokenizer_definition())
+    for start in range(0, 700_000, 50_000):
+        encode(" ".join(map(str, range(start, start + 50_000))))
+    assert getsizeof(encode.words) + sum(getsizeof(w) + getsizeof(ids) for w, ids in encode.words.items()) < 50e6
+
+
 def test_packing_places_every_piece_once_without_gaps(spark, docs):
     definition = tokenizer_definition()
     got = packing.pack_documents(docs, definition, length=64).toPandas().sort_values(["sequence_id", "offset"])
