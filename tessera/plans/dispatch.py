@@ -41,8 +41,8 @@ def parse_dispatch(logs: DataFrame) -> DataFrame:
 
 
 def _tasks(parsed: DataFrame) -> int:
-    """Partitions for grouping the rows of a log."""
-    return parsed.count() // ROWS_A_TASK + 1
+    """Partitions for grouping the rows of a log, two at least."""
+    return max(2, parsed.count() // ROWS_A_TASK + 1)
 
 
 def _paired_min_distance():
